@@ -14,18 +14,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.operators.prepare import prepare_trips
-from fareflow.plans import reports
+from fareflow.operators import quality
+from fareflow.operators.prepare import prepare_trips as prepare_trips_op
+from fareflow.operators.prepare import rejected_trips
+from fareflow.plans import analytics, reports
 from fareflow.session import scratch_dir
+from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.enriched import read_enriched, write_enriched
-from fareflow.sources.tables import load_trips, load_zones
+from fareflow.sources.tables import RAW_LINES_TABLE, load_trips, load_zones, read_lines_table, table_path
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched trips of a data folder (lazy; prepared on use)."""
-    return prepare_trips(load_trips(spark, data_dir), load_zones(spark, data_dir))
+    return prepare_trips_op(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
 def _report_query(name: str) -> Query:
@@ -105,3 +108,60 @@ def prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "enriched")
     write_enriched(prepared(spark, data_dir), path)
     return read_enriched(spark, path)
+
+
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips cleaning drops, with the reason, written as a
+    quarantine table beside a staged enriched table; returns the
+    quarantine table as stored."""
+    out = scratch_dir(spark, "prepared")
+    trips = load_trips(spark, data_dir)
+    write_enriched(prepare_trips_op(trips, load_zones(spark, data_dir)), f"{out}/enriched")
+    rejected_trips(trips).write.parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/rejected")
+
+
+def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed by each cleaning rule and known defects of kept rows."""
+    return quality.trip_quality_report(load_trips(spark, data_dir), load_zones(spark, data_dir))
+
+
+def exact_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trip records submitted more than once, with their copy count."""
+    return quality.exact_duplicates(load_trips(spark, data_dir))
+
+
+def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows from the trip files of the raw-lines table, written
+    as a Parquet table; returns the table as stored."""
+    path = scratch_dir(spark, "trips")
+    parse_trip_lines(read_lines_table(spark, table_path(data_dir, RAW_LINES_TABLE))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed zone rows from the lookup file of the raw-lines table."""
+    return parse_zone_lines(read_lines_table(spark, table_path(data_dir, RAW_LINES_TABLE)))
+
+
+def _analysis_query(fn, name: str) -> Query:
+    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(prepared(spark, data_dir))
+
+    query.__name__ = name
+    query.__qualname__ = name
+    query.__doc__ = f"{(fn.__doc__ or name).strip()}\n\nOver the enriched trips of ``data_dir``."
+    return query
+
+
+od_matrix = _analysis_query(analytics.od_matrix, "od_matrix")
+zone_hourly_demand = _analysis_query(analytics.zone_hourly_demand, "zone_hourly_demand")
+monthly_borough_revenue = _analysis_query(analytics.monthly_borough_revenue, "monthly_borough_revenue")
+approx_distinct_routes_by_month = _analysis_query(
+    analytics.approx_distinct_routes_by_month, "approx_distinct_routes_by_month")
+approx_fare_quantiles_by_hour = _analysis_query(
+    analytics.approx_fare_quantiles_by_hour, "approx_fare_quantiles_by_hour")
+approx_duration_quantiles_by_borough = _analysis_query(
+    analytics.approx_duration_quantiles_by_borough, "approx_duration_quantiles_by_borough")
+approx_top_routes = _analysis_query(analytics.approx_top_routes, "approx_top_routes")
+sample_trips_by_month = _analysis_query(analytics.sample_trips_by_month, "sample_trips_by_month")
