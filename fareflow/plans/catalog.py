@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fareflow.operators import quality
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
 from fareflow.operators.prepare import rejected_trips
-from fareflow.plans import analytics, reports
+from fareflow.plans import analytics, jobs, reports
 from fareflow.session import scratch_dir
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.enriched import read_enriched, write_enriched
-from fareflow.sources.tables import RAW_LINES_TABLE, load_trips, load_zones, read_lines_table, table_path
+from fareflow.sources.tables import RAW_LINES_TABLE, RUN_LOG_TABLE, load_trips, load_zones, read_lines_table, table_path
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -165,3 +165,16 @@ approx_duration_quantiles_by_borough = _analysis_query(
     analytics.approx_duration_quantiles_by_borough, "approx_duration_quantiles_by_borough")
 approx_top_routes = _analysis_query(analytics.approx_top_routes, "approx_top_routes")
 sample_trips_by_month = _analysis_query(analytics.sample_trips_by_month, "sample_trips_by_month")
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the default report selection over the folder's trips into a new
+    output folder under the shared checkpoint folder; returns the run log
+    (``report``, ``elapsed_ns``)."""
+    out = scratch_dir(spark, "reports")
+    return jobs.run_reports(spark, load_trips(spark, data_dir), load_zones(spark, data_dir), out)
+
+
+def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run summary of the folder's saved timing logs."""
+    return jobs.summarize_runs(read_lines_table(spark, table_path(data_dir, RUN_LOG_TABLE)))
