@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareflow.operators import quality
+from fareflow.operators import graph, quality
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
 from fareflow.operators.prepare import rejected_trips
 from fareflow.plans import analytics, jobs, reports
@@ -178,3 +179,16 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run summary of the folder's saved timing logs."""
     return jobs.summarize_runs(read_lines_table(spark, table_path(data_dir, RUN_LOG_TABLE)))
+
+
+def zone_flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones grouped into connected components of the trip network; each
+    component is named by its smallest location id."""
+    comps = graph.connected_components(graph.trip_edges(prepared(spark, data_dir)))
+    return comps.select(F.col("id").alias("location_id"), F.col("component").alias("component_id"))
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones in the trip network, edges weighted by trips."""
+    ranks = graph.pagerank(graph.trip_edges(prepared(spark, data_dir)))
+    return ranks.select(F.col("id").alias("location_id"), "rank")
