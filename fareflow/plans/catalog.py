@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import graph, quality
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
 from fareflow.operators.prepare import rejected_trips
-from fareflow.plans import analytics, jobs, reports
+from fareflow.plans import analytics, jobs, learning, reports
 from fareflow.session import scratch_dir
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.enriched import read_enriched, write_enriched
@@ -192,3 +192,9 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of zones in the trip network, edges weighted by trips."""
     ranks = graph.pagerank(graph.trip_edges(prepared(spark, data_dir)))
     return ranks.select(F.col("id").alias("location_id"), "rank")
+
+
+tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
+trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
+zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")
+zone_demand_forecast = _analysis_query(learning.zone_demand_forecast, "zone_demand_forecast")
