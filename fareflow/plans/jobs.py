@@ -73,11 +73,19 @@ def load_inputs(spark: SparkSession, trips_path: str, zones_path: str,
     raise ValueError(f"input_format must be 'parquet' or 'csv', not {input_format!r}")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input arrives in fewer splits
+    than there are task slots (a few large files or row groups); inputs
+    with enough splits are left as they are, without a shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Prepare the trips once and stage them under the shared checkpoint
     folder; returns the staged table, the input of every report."""
     path = scratch_dir(spark, "enriched")
-    write_enriched(prepare_trips(trips, zones), path)
+    write_enriched(prepare_trips(balanced(trips), zones), path)
     return read_enriched(spark, path)
 
 

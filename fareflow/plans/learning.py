@@ -49,8 +49,10 @@ def tip_amount_model(t: DataFrame) -> DataFrame:
     and place; trained on months 1-10, tested on 11-12.
 
     One row: ``train_rows, test_rows, rmse, baseline_rmse`` where the
-    baseline predicts the mean training tip. A Huber loss keeps rare huge
-    fares and tips from steering the fit.
+    baseline predicts the mean training tip. Squared loss matches the
+    judged error and is solved from one pass of sufficient statistics
+    (normal equations); absurd distances and durations are clipped as
+    inputs.
     """
     rows = t.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()).withColumn(
         "label", F.col("tip_amount").cast("double")
@@ -65,7 +67,7 @@ def tip_amount_model(t: DataFrame) -> DataFrame:
     cat = {"hour_cat": F.col("pu_hour").cast("string"), "borough_cat": F.coalesce("pu_borough", F.lit("?")),
            "rate_cat": F.coalesce(F.col("rate_code_id").cast("string"), F.lit("?"))}
     rows = rows.withColumns(cat)
-    train_rows, scored, mean_tip = _fit_and_score(rows, numeric, list(cat), "label", "huber")
+    train_rows, scored, mean_tip = _fit_and_score(rows, numeric, list(cat), "label", "squaredError")
     errors = holdout_errors(scored, "label", mean_tip if mean_tip is not None else 0.0)
     return errors.select(
         F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("n").cast("bigint").alias("test_rows"),
@@ -79,7 +81,8 @@ def trip_duration_model(t: DataFrame) -> DataFrame:
 
     One row: ``train_rows, test_rows, mae, baseline_mae`` where the
     baseline predicts the mean training duration. Rows: durations of 60 s
-    to 3 h with a known distance.
+    to 3 h with a known distance. A Huber loss, closer to the judged
+    absolute error, keeps rare extreme trips from steering the fit.
     """
     rows = t.where(
         F.col("trip_duration").between(60, 10_800) & F.col("trip_distance").isNotNull()
