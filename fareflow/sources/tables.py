@@ -55,3 +55,10 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup of a data folder."""
     return read_zone_table(spark, table_path(data_dir, ZONE_TABLE))
+
+
+def register_views(spark: SparkSession, **tables: DataFrame) -> None:
+    """Expose DataFrames to ad-hoc SQL as session views, by keyword name,
+    for example ``register_views(spark, trips=raw, zones=lookup, data=t)``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

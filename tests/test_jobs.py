@@ -137,3 +137,30 @@ def test_append_month_replaces_only_that_month(spark, inputs, workdir):
     assert_same_rows(twice.collect(), once)
     assert_same_rows(twice.collect(), t.collect())
     assert_same_rows(twice.where("pu_month <> 3").collect(), other_before)
+
+
+def test_command_line_run_and_summary(spark, sf0001, workdir, capsys):
+    out = f"{workdir}/out"
+    code = jobs.main(["run", "--trips", f"{sf0001}/trip_records.parquet", "--zones", f"{sf0001}/taxi_zones.parquet",
+                      "--out", out, "--reports", "avg_tip,payment_counts"])
+    assert code == 0
+    assert sorted(n for n in os.listdir(out) if not n.startswith((".", "_"))) == ["avg_tip", "payment_counts", "run_log"]
+    assert jobs.main(["resume", "--trips", f"{sf0001}/trip_records.parquet", "--zones", f"{sf0001}/taxi_zones.parquet",
+                      "--out", out, "--reports", "avg_tip,payment_counts,trips_by_hour"]) == 0
+    assert os.path.exists(f"{out}/trips_by_hour/_SUCCESS")
+    with pytest.raises(ValueError):
+        jobs.main(["run", "--trips", "x", "--zones", "y", "--out", f"{workdir}/other", "--reports", "nope"])
+    capsys.readouterr()
+    assert jobs.main(["summarize", "--logs", f"{out}/run_log"]) == 0
+    assert "report_count" in capsys.readouterr().out
+
+
+def test_ad_hoc_sql_over_registered_views(spark, inputs):
+    from fareflow.sources.tables import register_views
+
+    trips, zones = inputs
+    t = prepare_trips(trips, zones)
+    register_views(spark, trips=trips, zones=zones, data=t)
+    n = spark.sql("SELECT count(*) FROM data WHERE pu_borough IS NOT NULL").first()[0]
+    assert n == t.where("pu_borough IS NOT NULL").count()
+    assert spark.sql("SELECT count(*) FROM zones").first()[0] == zones.count()
