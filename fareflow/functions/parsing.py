@@ -54,7 +54,8 @@ def parse_timestamp_ntz(text: Column | str) -> Column:
         years=part[0], months=part[1], days=part[2], hours=part[3], mins=part[4],
         secs=part[5].cast(T.DecimalType(16, 6)),
     )
-    return F.when(t.rlike(TIMESTAMP_PATTERN), made)
+    # make_timestamp reads second 60 as the next minute; it is not a real time.
+    return F.when(t.rlike(TIMESTAMP_PATTERN) & (part[5] < 60), made)
 
 
 def parse_as(text: Column | str, data_type: T.DataType) -> Column:

@@ -90,10 +90,13 @@ def test_edge_lines(spark):
                            "RatecodeID,store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,"
                            "extra,mta_tax,tip_amount,tolls_amount,improvement_surcharge,total_amount"),
         ("trips/x.csv", 8, "1,2017-01-01 00:00:00,2017-01-01 00:01:00,1,1,1,N,1,1,1,1,1,1,1,1,1,1,extra,fields"),
+        ("trips/x.csv", 9, "1,2017-01-01 23:59:60,2017-01-01 24:00:00,1,1,1, N ,1,1,1,1,1,1,1,1,1,1"),
     ]
     df = spark.createDataFrame(rows, "path string, line_no long, line string")
     got = {r["line_no"]: r for r in parse_trip_lines(df).collect()}
-    assert set(got) == {2, 5, 6, 7, 8}
+    assert set(got) == {2, 5, 6, 7, 8, 9}
+    assert got[9]["pickup_ts"] is None and got[9]["dropoff_ts"] is None
+    assert got[9]["store_and_fwd_flag"] == " N "
     assert got[2]["pickup_ts"] == dt.datetime(2017, 3, 12, 1, 50)
     assert got[2]["total_amount"] == 12.3
     r5 = got[5]
