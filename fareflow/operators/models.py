@@ -29,17 +29,29 @@ def numeric_features(exprs: dict[str, Column]) -> dict[str, Column]:
     return out
 
 
-def regression_pipeline(numeric: Sequence[str], categorical: Sequence[str], label: str,
-                        loss: str = "squaredError", reg: float = 0.0) -> Pipeline:
-    """Linear regression on numeric columns plus one-hot categorical ones."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
-                        outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=list(numeric) + [f"{c}_vec" for c in categorical],
-                                outputCol="features", handleInvalid="keep")
-    lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                          loss=loss, regParam=reg, maxIter=100, solver="l-bfgs" if loss == "huber" else "auto")
-    stages = idx + ([ohe] if categorical else []) + [assembler, lr]
+def regression_pipeline(numeric: Sequence[str], coded: Sequence[str], label: str,
+                        text: Sequence[str] = (), loss: str = "squaredError", reg: float = 0.0) -> Pipeline:
+    """Linear regression on numeric columns plus one-hot categories.
+
+    ``coded`` columns already hold small non-negative category numbers
+    (hour, weekday, zone id, payment code) and are one-hot encoded
+    directly; ``text`` columns are indexed first, all in one pass. Unseen
+    categories at scoring time fall into an extra slot.
+    """
+    stages = []
+    categories = list(coded)
+    if text:
+        stages.append(StringIndexer(inputCols=list(text), outputCols=[f"{c}_idx" for c in text],
+                                    handleInvalid="keep"))
+        categories += [f"{c}_idx" for c in text]
+    if categories:
+        stages.append(OneHotEncoder(inputCols=categories, outputCols=[f"{c}_vec" for c in categories],
+                                    handleInvalid="keep", dropLast=False))
+    stages.append(VectorAssembler(inputCols=list(numeric) + [f"{c}_vec" for c in categories],
+                                  outputCol="features", handleInvalid="keep"))
+    stages.append(LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
+                                   loss=loss, regParam=reg, maxIter=100,
+                                   solver="l-bfgs" if loss == "huber" else "auto"))
     return Pipeline(stages=stages)
 
 

@@ -77,8 +77,14 @@ def balanced(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster when the input arrives in fewer splits
     than there are task slots (a few large files or row groups); inputs
     with enough splits are left as they are, without a shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) plan splits on
+        # the server; leave the input as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:

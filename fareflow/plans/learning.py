@@ -20,6 +20,8 @@ TEST_MONTHS = (11, 12)
 # (absurd recorded distances would otherwise dominate a linear fit).
 MAX_FEATURE_DISTANCE = 100.0
 MAX_FEATURE_DURATION = 4 * 3600.0
+# Zone ids above this share one category (the lookup has a few hundred).
+MAX_ZONE_CODE = 1023
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,18 +32,23 @@ def _clip(c: str, hi: float):
     return F.least(F.greatest(F.col(c).cast("double"), F.lit(0.0)), F.lit(hi))
 
 
-def _fit_and_score(rows: DataFrame, numeric: dict, categorical: list[str], label: str, loss: str):
-    feats = rows.withColumns(numeric_features(numeric))
+def _fit_and_score(rows: DataFrame, numeric: dict, coded: dict, text: dict, label: str, loss: str):
+    inputs = {**numeric_features(numeric), **coded, **text}
+    feats = rows.select("pu_month", label, *[e.alias(n) for n, e in inputs.items()])
     train, test = _split(feats)
     train = train.cache()
-    mean_label = train.agg(F.avg(label)).first()[0]
+    stats = train.agg(F.count(F.lit(1)), F.avg(label)).first()
     model = regression_pipeline(
-        [c for name in numeric for c in (name, f"{name}_missing")], categorical, label, loss=loss, reg=0.0
+        [c for name in numeric for c in (name, f"{name}_missing")], list(coded), label, list(text), loss=loss,
     ).fit(train)
     scored = model.transform(test)
-    train_rows = train.count()
     train.unpersist()
-    return train_rows, scored, mean_label
+    return stats[0], scored, stats[1]
+
+
+def _code(c: str):
+    """A nullable small integer column as a category number, NULL as 0."""
+    return F.coalesce(F.col(c).cast("int"), F.lit(0)).cast("double")
 
 
 def tip_amount_model(t: DataFrame) -> DataFrame:
@@ -64,10 +71,10 @@ def tip_amount_model(t: DataFrame) -> DataFrame:
         "duration": _clip("trip_duration", MAX_FEATURE_DURATION),
         "passengers": F.col("passenger_count"),
     }
-    cat = {"hour_cat": F.col("pu_hour").cast("string"), "borough_cat": F.coalesce("pu_borough", F.lit("?")),
-           "rate_cat": F.coalesce(F.col("rate_code_id").cast("string"), F.lit("?"))}
-    rows = rows.withColumns(cat)
-    train_rows, scored, mean_tip = _fit_and_score(rows, numeric, list(cat), "label", "squaredError")
+    coded = {"hour_cat": _code("pu_hour"),
+             "rate_cat": F.when(F.col("rate_code_id").between(0, 99), _code("rate_code_id")).otherwise(F.lit(0.0))}
+    text = {"borough_cat": F.coalesce("pu_borough", F.lit("?"))}
+    train_rows, scored, mean_tip = _fit_and_score(rows, numeric, coded, text, "label", "squaredError")
     errors = holdout_errors(scored, "label", mean_tip if mean_tip is not None else 0.0)
     return errors.select(
         F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("n").cast("bigint").alias("test_rows"),
@@ -89,14 +96,14 @@ def trip_duration_model(t: DataFrame) -> DataFrame:
     ).withColumn("label", F.col("trip_duration").cast("double"))
     dist = _clip("trip_distance", MAX_FEATURE_DISTANCE)
     numeric = {"distance": dist, "distance_sqrt": F.sqrt(dist), "passengers": F.col("passenger_count")}
-    cat = {
-        "hour_cat": F.col("pu_hour").cast("string"), "weekday_cat": F.col("pu_weekday"),
-        "pu_cat": F.coalesce(F.col("pu_location_id").cast("string"), F.lit("?")),
-        "do_cat": F.coalesce(F.col("do_location_id").cast("string"), F.lit("?")),
-        "pay_cat": F.coalesce(F.col("payment_type").cast("string"), F.lit("?")),
+    zone_code = {side: F.when(F.col(f"{side}_location_id").between(0, MAX_ZONE_CODE), _code(f"{side}_location_id"))
+                 .otherwise(F.lit(0.0)) for side in ("pu", "do")}
+    coded = {
+        "hour_cat": _code("pu_hour"), "weekday_cat": F.dayofweek("pickup_ts").cast("double"),
+        "pu_cat": zone_code["pu"], "do_cat": zone_code["do"],
+        "pay_cat": F.when(F.col("payment_type").between(0, 9), _code("payment_type")).otherwise(F.lit(0.0)),
     }
-    rows = rows.withColumns(cat)
-    train_rows, scored, mean_dur = _fit_and_score(rows, numeric, list(cat), "label", "huber")
+    train_rows, scored, mean_dur = _fit_and_score(rows, numeric, coded, {}, "label", "huber")
     errors = holdout_errors(scored, "label", mean_dur if mean_dur is not None else 0.0)
     return errors.select(
         F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("n").cast("bigint").alias("test_rows"),

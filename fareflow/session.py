@@ -41,15 +41,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the running context or from ``spark.checkpoint.dir``; a
     session without one is a configuration error for jobs that need it.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect: the server holds the setting
+    if sc is not None:
         current = sc.getCheckpointDir()
-        return (current or configured).rstrip("/")
+        if current:
+            return current.rstrip("/")
+        configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            return (sc.getCheckpointDir() or configured).rstrip("/")
+    if configured:
+        return configured.rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: set it to a folder on shared storage "
         "(for example hdfs:///tmp/checkpoints) before running this job"
