@@ -156,3 +156,65 @@ def sample_trips_by_month(t: DataFrame, fraction: float = 0.01, seed: int = 17)
     buckets = 1_000_000
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in ENRICHED_COLUMNS]), F.lit(buckets))
     return t.where(h < F.lit(int(round(fraction * buckets))))
+
+
+def tip_rate_by_borough_hour(t: DataFrame) -> DataFrame:
+    """How generously card riders tip, per pickup borough and hour.
+
+    Card trips with a positive fare only (cash tips are not recorded and
+    voided trips carry negated amounts). ``avg_tip_pct`` is the mean of
+    per-trip tip / fare * 100; ``pooled_tip_pct`` is total tips over total
+    fares * 100, which weighs long trips more.
+    """
+    card = t.where(
+        (F.col("payment_type") == 1) & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull()
+    )
+    return card.groupBy("pu_borough", "pu_hour").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.avg(F.col("tip_amount") / F.col("fare_amount") * F.lit(100.0)).alias("avg_tip_pct"),
+        (F.sum("tip_amount") / F.sum("fare_amount") * F.lit(100.0)).alias("pooled_tip_pct"),
+    )
+
+
+TIP_RATE_BY_BOROUGH_HOUR_SQL = over_prepared_sql("""
+SELECT pu_borough, pu_hour, count(*) AS trip_count,
+       avg(tip_amount / fare_amount * 100.0) AS avg_tip_pct,
+       sum(tip_amount) / sum(fare_amount) * 100.0 AS pooled_tip_pct
+FROM prepared
+WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL
+GROUP BY pu_borough, pu_hour
+""")
+
+# Trips counted for speeds: at least a minute and a tenth of a mile, at
+# most 3 hours and 100 miles (longer records are meter or entry errors).
+SPEED_MIN_SECONDS, SPEED_MAX_SECONDS = 60, 3 * 3600
+SPEED_MIN_MILES, SPEED_MAX_MILES = 0.1, 100.0
+
+
+def avg_speed_by_hour(t: DataFrame) -> DataFrame:
+    """Typical travel speed per pickup hour, in miles per hour.
+
+    Over plausible trips only (see the bounds above); ``avg_mph`` is the
+    mean of per-trip speeds and ``pooled_mph`` total miles over total
+    hours, the speed of the hour's traffic as a whole.
+    """
+    ok = (
+        F.col("trip_duration").between(SPEED_MIN_SECONDS, SPEED_MAX_SECONDS)
+        & F.col("trip_distance").between(SPEED_MIN_MILES, SPEED_MAX_MILES)
+    )
+    return t.where(ok).groupBy("pu_hour").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.avg(F.col("trip_distance") / (F.col("trip_duration") / F.lit(3600.0))).alias("avg_mph"),
+        (F.sum("trip_distance") / (F.sum("trip_duration") / F.lit(3600.0))).alias("pooled_mph"),
+    )
+
+
+AVG_SPEED_BY_HOUR_SQL = over_prepared_sql(f"""
+SELECT pu_hour, count(*) AS trip_count,
+       avg(trip_distance / (trip_duration / 3600.0)) AS avg_mph,
+       sum(trip_distance) / (sum(trip_duration) / 3600.0) AS pooled_mph
+FROM prepared
+WHERE trip_duration BETWEEN {SPEED_MIN_SECONDS} AND {SPEED_MAX_SECONDS}
+  AND trip_distance BETWEEN {SPEED_MIN_MILES} AND {SPEED_MAX_MILES}
+GROUP BY pu_hour
+""")

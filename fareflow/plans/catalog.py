@@ -198,3 +198,5 @@ tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model"
 trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
 zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")
 zone_demand_forecast = _analysis_query(learning.zone_demand_forecast, "zone_demand_forecast")
+tip_rate_by_borough_hour = _analysis_query(analytics.tip_rate_by_borough_hour, "tip_rate_by_borough_hour")
+avg_speed_by_hour = _analysis_query(analytics.avg_speed_by_hour, "avg_speed_by_hour")

@@ -57,7 +57,8 @@ def test_rejected_trips_partition_the_input(trips, enriched, duck):
         [(1, "x", "y", None)], "location_id int, borough string, zone string, service_zone string")).count()
 
 
-@pytest.mark.parametrize("name", ["od_matrix", "zone_hourly_demand", "monthly_borough_revenue", "approx_top_routes"])
+@pytest.mark.parametrize("name", ["od_matrix", "zone_hourly_demand", "monthly_borough_revenue", "approx_top_routes",
+                                  "tip_rate_by_borough_hour", "avg_speed_by_hour"])
 def test_analysis_matches_sql(name, enriched, duck):
     df = getattr(analytics, name)(enriched)
     expected = duck.execute(getattr(analytics, f"{name.upper()}_SQL"))
