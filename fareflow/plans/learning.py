@@ -1,4 +1,4 @@
-"""Learned analyses of the enriched trips: tip and duration models judged
+"""Learned analyses of the enriched trips: tip and duration models scored
 on held-out months, demand-profile clusters of pickup zones, and an hourly
 demand forecast per zone.
 """
@@ -57,7 +57,7 @@ def tip_amount_model(t: DataFrame) -> DataFrame:
 
     One row: ``train_rows, test_rows, rmse, baseline_rmse`` where the
     baseline predicts the mean training tip. Squared loss matches the
-    judged error and is solved from one pass of sufficient statistics
+    reported error and is solved from one pass of sufficient statistics
     (normal equations); absurd distances and durations are clipped as
     inputs.
     """
@@ -88,7 +88,7 @@ def trip_duration_model(t: DataFrame) -> DataFrame:
 
     One row: ``train_rows, test_rows, mae, baseline_mae`` where the
     baseline predicts the mean training duration. Rows: durations of 60 s
-    to 3 h with a known distance. A Huber loss, closer to the judged
+    to 3 h with a known distance. A Huber loss, closer to the reported
     absolute error, keeps rare extreme trips from steering the fit.
     """
     rows = t.where(

@@ -2,9 +2,10 @@
 
 Reports come in three families:
 
-* overall figures, time/location and fare/payment reports, computed the
-  way the original analysis job computes them (including its readings of
-  "average" as a mean over distinct values or over borough cells);
+* overall figures, time/location and fare/payment reports, with their
+  established definitions kept even where a title says more than the
+  computation (an "average" that is a mean over distinct values or over
+  borough cells), so results stay comparable with earlier runs;
 * value ranges of distance, duration and total;
 * the analyses those titles describe, under their own names (trips per
   calendar day, plain means by hour, top payment type per borough, ...).
@@ -715,7 +716,7 @@ FROM prepared GROUP BY do_borough, do_zone, do_location_id
 
 ReportFn = Callable[[DataFrame], DataFrame]
 
-# The reports of the original analysis, in its run order.
+# The core reports, in the batch job's run order.
 REPORTS: dict[str, ReportFn] = {
     "avg_distance": avg_distance,
     "avg_total_amount": avg_total_amount,
@@ -775,8 +776,8 @@ REPORTS: dict[str, ReportFn] = {
     "nightlife_vs_overall_dropoffs": nightlife_vs_overall_dropoffs,
 }
 
-# Default selection of the batch job: the original 41 reports and the
-# three value ranges.
+# Default selection of the batch job: the 41 core reports and the three
+# value ranges.
 DEFAULT_RUN: list[str] = list(REPORTS)[:44]
 
 # Reports whose row count is bounded by a fixed key space.
