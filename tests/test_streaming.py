@@ -110,3 +110,14 @@ def test_watermark_routes_stragglers_to_late_table(spark, workdir):
     }
     late_rows = sorted(r["pickup_ts"] for r in late.late_trips(spark, f"{workdir}/job").collect())
     assert late_rows == [D(2017, 3, 1, 10, 15), D(2017, 3, 1, 11, 10)]
+
+
+def test_streaming_command_line(spark, sf0001, workdir):
+    from fareflow.streaming.__main__ import main
+
+    load_trips(spark, sf0001).write.parquet(f"{workdir}/source/part-0")
+    assert main(["ranking", "--source", f"{workdir}/source", "--zones", f"{sf0001}/taxi_zones.parquet",
+                 "--out", f"{workdir}/log", "--checkpoint", f"{workdir}/ckpt", "--available-now"]) == 0
+    got = windows.current_zone_ranking(spark, f"{workdir}/log")
+    expected = reports.pickup_zones(prepare_trips(load_trips(spark, sf0001), load_zones(spark, sf0001)))
+    assert_same_rows(got.collect(), expected.collect())
