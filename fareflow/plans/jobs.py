@@ -23,7 +23,6 @@ import argparse
 import time
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,23 +30,19 @@ from fareflow.operators.prepare import prepare_trips
 from fareflow.plans.reports import DEFAULT_RUN, REPORTS, SMALL_REPORTS
 from fareflow.session import scratch_dir
 from fareflow.sources.enriched import PARTITION_COLUMN, read_enriched, write_enriched
-from fareflow.sources.files import RUN_LOG_SCHEMA, read_trip_csv, read_zone_csv, write_report, write_run_log
+from fareflow.sources.files import (
+    RUN_LOG_SCHEMA,
+    path_exists,
+    read_trip_csv,
+    read_zone_csv,
+    write_report,
+    write_run_log,
+)
 from fareflow.sources.tables import read_trip_table, read_zone_table
 
 RUN_LOG_FOLDER = "run_log"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible storage."""
-    try:
-        spark.read.format("text").load(path)
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
-
-
 def report_committed(spark: SparkSession, out_dir: str, name: str) -> bool:
     """A report is complete when its folder holds the commit marker that
     Spark writes after all of its parts."""

@@ -9,6 +9,7 @@ cells become NULL instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,19 @@ from fareflow.functions.parsing import parse_as
 from fareflow.schema import TRIP_FIELDS, ZONE_FIELDS
 from fareflow.sources.csv_lines import CSV_TEXT_OPTIONS
 
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible storage
+    (resolving a path for reading lists it without reading data)."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+
+
 # Text form of timestamps in report files, matching the input files.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -33,17 +33,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fareflow.functions.calendar import ntz_literal
 from fareflow.operators.prepare import prepare_trips
 from fareflow.schema import ENRICHED_SCHEMA
+from fareflow.sources.files import path_exists
 from fareflow.streaming.windows import BATCH_COLUMN, hourly_borough_pickups
 
 DEFAULT_DELAY = dt.timedelta(hours=1)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from fareflow.plans.jobs import path_exists
-
-    return path_exists(spark, path)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
@@ -59,7 +54,7 @@ def late_trip_router(job_dir: str, delay: dt.timedelta = DEFAULT_DELAY) -> Calla
     def route(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev_max = None
-        if _exists(spark, state):
+        if path_exists(spark, state):
             prev_max = (
                 spark.read.parquet(state).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("max_pickup_ts")).first()[0]
             )
@@ -106,7 +101,7 @@ def start_late_trip_counts(trips: DataFrame, zones: DataFrame, job_dir: str, che
 def closed_windows(spark: SparkSession, job_dir: str) -> DataFrame:
     """Final counts of the windows closed so far."""
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, pu_borough string, trip_count bigint"
-    if not _exists(spark, f"{job_dir}/closed"):
+    if not path_exists(spark, f"{job_dir}/closed"):
         return spark.createDataFrame([], schema)
     out = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(f"{job_dir}/closed").drop(BATCH_COLUMN)
     return out.orderBy("window_start", F.col("pu_borough").asc_nulls_last())
@@ -115,6 +110,6 @@ def closed_windows(spark: SparkSession, job_dir: str) -> DataFrame:
 def late_trips(spark: SparkSession, job_dir: str) -> DataFrame:
     """Prepared trips that arrived behind the watermark, with their batch."""
     schema = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-    if not _exists(spark, f"{job_dir}/late"):
+    if not path_exists(spark, f"{job_dir}/late"):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{job_dir}/late")
