@@ -200,3 +200,4 @@ zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_dema
 zone_demand_forecast = _analysis_query(learning.zone_demand_forecast, "zone_demand_forecast")
 tip_rate_by_borough_hour = _analysis_query(analytics.tip_rate_by_borough_hour, "tip_rate_by_borough_hour")
 avg_speed_by_hour = _analysis_query(analytics.avg_speed_by_hour, "avg_speed_by_hour")
+zone_demand_forecast_backtest = _analysis_query(learning.zone_demand_forecast_backtest, "zone_demand_forecast_backtest")

@@ -147,27 +147,20 @@ FORECAST_HISTORY_WEEKS = 8
 FORECAST_HORIZON_HOURS = 14 * 24
 
 
-def zone_demand_forecast(t: DataFrame, history_weeks: int = FORECAST_HISTORY_WEEKS,
-                         horizon_hours: int = FORECAST_HORIZON_HOURS) -> DataFrame:
-    """Forecast hourly pickups per zone for the hours after the data ends.
+FORECAST_SCHEMA = "pu_location_id int, forecast_hour timestamp_ntz, pu_weekday string, pu_hour int, forecast_trips double"
 
-    Seasonal weekly profile: the forecast for a zone at a future hour is
-    the zone's mean pickups in the same weekday and hour over the last
-    ``history_weeks`` weeks, hours without trips counting as zero. Rows:
-    ``pu_location_id, forecast_hour, pu_weekday, pu_hour,
-    forecast_trips`` for every zone seen in the window and every hour of
-    the horizon (an empty slot forecasts 0).
-    """
-    demand = t.where(F.col("pu_location_id").isNotNull()).select(
+
+def _pickup_demand(t: DataFrame) -> DataFrame:
+    return t.where(F.col("pu_location_id").isNotNull()).select(
         "pu_location_id", pickup_date("pickup_ts").alias("d"), "pu_hour",
     )
-    last_day = demand.agg(F.max("d")).first()[0]
-    if last_day is None:
-        return t.sparkSession.createDataFrame(
-            [], "pu_location_id int, forecast_hour timestamp_ntz, pu_weekday string, pu_hour int, forecast_trips double"
-        )
+
+
+def _profile_forecast(demand: DataFrame, last_day: dt.date, history_weeks: int, horizon_hours: int) -> DataFrame:
+    """Weekly-profile forecast of the ``horizon_hours`` after ``last_day``
+    from the ``history_weeks`` weeks ending on it."""
     first_day = F.date_sub(F.lit(last_day), 7 * history_weeks - 1)
-    window = demand.where(F.col("d") >= first_day)
+    window = demand.where((F.col("d") >= first_day) & (F.col("d") <= F.lit(last_day)))
     slot = (F.dayofweek("d") - 1) * 24 + F.col("pu_hour")
     profile = (
         window.withColumn("_slot", slot)
@@ -178,13 +171,76 @@ def zone_demand_forecast(t: DataFrame, history_weeks: int = FORECAST_HISTORY_WEE
     )
     start = ntz_literal(dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time()))
     hours = profile.select("pu_location_id", "_p", F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1))).alias("_k"))
-    ts = F.timestamp_add("HOUR", F.col("_k"), start)
-    out = hours.select(
-        "pu_location_id", ts.alias("forecast_hour"), "_p",
-    ).select(
+    at = hours.select("pu_location_id", F.timestamp_add("HOUR", F.col("_k"), start).alias("forecast_hour"), "_p")
+    return at.select(
         "pu_location_id", "forecast_hour", weekday_name("forecast_hour").alias("pu_weekday"),
         F.hour("forecast_hour").alias("pu_hour"),
         F.element_at("_p", ((F.dayofweek("forecast_hour") - 1) * 24 + F.hour("forecast_hour") + 1).cast("int"))
         .alias("forecast_trips"),
     )
-    return out
+
+
+def zone_demand_forecast(t: DataFrame, history_weeks: int = FORECAST_HISTORY_WEEKS,
+                         horizon_hours: int = FORECAST_HORIZON_HOURS) -> DataFrame:
+    """Forecast hourly pickups per zone for the hours after the data ends.
+
+    Seasonal weekly profile: the forecast for a zone at a future hour is
+    the zone's mean pickups in the same weekday and hour over the last
+    ``history_weeks`` weeks, hours without trips counting as zero. Rows:
+    ``pu_location_id, forecast_hour, pu_weekday, pu_hour,
+    forecast_trips`` for every zone seen in the window and every hour of
+    the horizon (an empty slot forecasts 0).
+    """
+    demand = _pickup_demand(t)
+    last_day = demand.agg(F.max("d")).first()[0]
+    if last_day is None:
+        return t.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    return _profile_forecast(demand, last_day, history_weeks, horizon_hours)
+
+
+BACKTEST_DAYS = 14
+
+
+def zone_demand_forecast_backtest(t: DataFrame, history_weeks: int = FORECAST_HISTORY_WEEKS,
+                                  holdout_days: int = BACKTEST_DAYS) -> DataFrame:
+    """How well the demand forecast would have done: forecast the last
+    ``holdout_days`` of the data from the weeks before them and compare
+    with what happened, hour by hour and zone by zone (hours without trips
+    count as zero).
+
+    One row: ``zones, hours, actual_trips, forecast_trips, mae`` of the
+    weekly-profile forecast, and ``naive_mae`` of repeating the last week
+    before the hold-out (the usual seasonal baseline).
+    """
+    demand = _pickup_demand(t)
+    last_day = demand.agg(F.max("d")).first()[0]
+    if last_day is None:
+        return t.sparkSession.createDataFrame(
+            [], "zones bigint, hours bigint, actual_trips double, forecast_trips double, mae double, naive_mae double")
+    cutoff = last_day - dt.timedelta(days=holdout_days)
+    horizon = holdout_days * 24
+    model = _profile_forecast(demand, cutoff, history_weeks, horizon).select(
+        "pu_location_id", "forecast_hour", "forecast_trips")
+    naive = _profile_forecast(demand, cutoff, 1, horizon).select(
+        "pu_location_id", "forecast_hour", F.col("forecast_trips").alias("naive_trips"))
+    hour_ts = F.timestamp_add("HOUR", F.col("pu_hour"), F.col("d").cast("timestamp_ntz"))
+    actual = (
+        demand.where(F.col("d") > F.lit(cutoff))
+        .groupBy("pu_location_id", hour_ts.alias("forecast_hour")).agg(F.count(F.lit(1)).alias("actual"))
+    )
+    keys = ["pu_location_id", "forecast_hour"]
+    cells = model.join(naive, keys, "full").join(actual, keys, "full").select(
+        "pu_location_id",
+        F.coalesce("actual", F.lit(0)).cast("double").alias("a"),
+        F.coalesce("forecast_trips", F.lit(0.0)).alias("f"),
+        F.coalesce("naive_trips", F.lit(0.0)).alias("n"),
+        "forecast_hour",
+    )
+    return cells.agg(
+        F.countDistinct("pu_location_id").alias("zones"),
+        F.countDistinct("forecast_hour").alias("hours"),
+        F.sum("a").alias("actual_trips"),
+        F.sum("f").alias("forecast_trips"),
+        F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"),
+        F.avg(F.abs(F.col("n") - F.col("a"))).alias("naive_mae"),
+    )

@@ -73,3 +73,47 @@ def test_forecast_is_the_weekly_profile(spark):
     assert got[(9, dt.datetime(2018, 1, 7, 23))] == pytest.approx(1 / 8)
     assert sum(got.values()) == pytest.approx(2 * (2.0 * 1 + 1 / 8))
     assert fc.where(F.col("pu_weekday") != F.date_format("forecast_hour", "EEEE")).count() == 0
+
+
+def test_forecast_backtest_on_a_steady_zone(spark):
+    # Made-up trips: zone 7 has two pickups every Monday at 08:xx for ten
+    # weeks up to the last day; zone 9 appears once, inside the hold-out.
+    last = dt.date(2017, 12, 31)
+    rows = []
+    for w in range(10):
+        monday = last - dt.timedelta(days=6 + 7 * w)
+        for m in (5, 35):
+            ts = dt.datetime.combine(monday, dt.time(8, m))
+            rows.append((1, ts, ts + dt.timedelta(minutes=10)) + (1, 1.0, 1, "N", 7, 7, 1) + (5.0,) * 7)
+    ts = dt.datetime(2017, 12, 30, 15, 0)
+    rows.append((1, ts, ts + dt.timedelta(minutes=5)) + (1, 1.0, 1, "N", 9, 9, 1) + (5.0,) * 7)
+    schema = ", ".join(f"{c} {t}" for c, t in zip(TRIP_COLUMNS, [
+        "int", "timestamp_ntz", "timestamp_ntz", "int", "double", "int", "string", "int", "int", "int",
+        "double", "double", "double", "double", "double", "double", "double"]))
+    zones = spark.createDataFrame([(7, "A", "a", None), (9, "B", "b", None)], "location_id int, borough string, zone string, service_zone string")
+    r = learning.zone_demand_forecast_backtest(prepare_trips(spark.createDataFrame(rows, schema), zones)).first()
+    assert (r["zones"], r["hours"]) == (2, 336)
+    assert r["actual_trips"] == 5.0 and r["forecast_trips"] == pytest.approx(4.0)
+    cells = 336 + 1
+    assert r["mae"] == pytest.approx(1 / cells)
+    assert r["naive_mae"] == pytest.approx(1 / cells)
+
+
+def test_forecast_backtest_beats_naive_on_trips(enriched):
+    r = learning.zone_demand_forecast_backtest(enriched).first()
+    assert r["hours"] == 14 * 24 and r["zones"] > 0
+    assert r["mae"] <= r["naive_mae"]
+
+
+def test_clusters_are_tighter_than_one_group(enriched):
+    import numpy as np
+
+    counts = enriched.where("pu_location_id IS NOT NULL").groupBy("pu_location_id", "pu_hour").count().toPandas()
+    table = counts.pivot(index="pu_location_id", columns="pu_hour", values="count").fillna(0)
+    shares = table.div(table.sum(axis=1), axis=0)
+    clusters = learning.zone_demand_clusters(enriched, k=5).toPandas().set_index("location_id")["cluster"]
+    x = shares.loc[clusters.index].to_numpy()
+    total = ((x - x.mean(axis=0)) ** 2).sum()
+    within = sum(((x[clusters.to_numpy() == c] - x[clusters.to_numpy() == c].mean(axis=0)) ** 2).sum()
+                 for c in np.unique(clusters))
+    assert within < total
