@@ -70,10 +70,32 @@ def calendar_columns(side: str) -> dict[str, Column]:
     }
 
 
+def seconds_of_day(ts: Column | str) -> Column:
+    """Seconds since midnight of a wall-clock timestamp (whole seconds)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def duration_seconds(start: Column | str = "pickup_ts", end: Column | str = "dropoff_ts") -> Column:
     """Whole seconds from ``start`` to ``end``; zero or negative when the
-    clock runs backwards."""
-    return F.timestamp_diff("SECOND", start, end)
+    clock runs backwards.
+
+    Built from calendar fields (days between the dates, then seconds of
+    day) rather than ``timestamp_diff``, which resolves wall-clock times
+    in the session time zone and shifts times that fall in a
+    daylight-saving gap.
+    """
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * F.lit(86400) + (seconds_of_day(end) - seconds_of_day(start)).cast("long")
+
+
+def hour_start(day: Column, hour: Column) -> Column:
+    """The wall-clock timestamp ``hour``:00:00 of a date, with no time-zone
+    resolution (hour arithmetic on timestamps would shift hours that
+    fall in a daylight-saving gap)."""
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
 
 
 def in_season(side: str, season: str) -> Column:

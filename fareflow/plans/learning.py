@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.calendar import ntz_literal, pickup_date, weekday_name
+from fareflow.functions.calendar import hour_start, pickup_date, weekday_name
 from fareflow.operators.models import holdout_errors, kmeans_clusters, numeric_features, regression_pipeline
 
 TRAIN_MONTHS = tuple(range(1, 11))
@@ -169,9 +169,10 @@ def _profile_forecast(demand: DataFrame, last_day: dt.date, history_weeks: int,
     profile = profile.na.fill(0, [str(s) for s in range(168)]).select(
         "pu_location_id", F.array(*[F.col(str(s)).cast("double") / history_weeks for s in range(168)]).alias("_p")
     )
-    start = ntz_literal(dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time()))
+    first = F.date_add(F.lit(last_day), 1)
     hours = profile.select("pu_location_id", "_p", F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1))).alias("_k"))
-    at = hours.select("pu_location_id", F.timestamp_add("HOUR", F.col("_k"), start).alias("forecast_hour"), "_p")
+    at_hour = hour_start(F.date_add(first, (F.col("_k") / 24).cast("int")), F.col("_k") % 24)
+    at = hours.select("pu_location_id", at_hour.alias("forecast_hour"), "_p")
     return at.select(
         "pu_location_id", "forecast_hour", weekday_name("forecast_hour").alias("pu_weekday"),
         F.hour("forecast_hour").alias("pu_hour"),
@@ -223,7 +224,7 @@ def zone_demand_forecast_backtest(t: DataFrame, history_weeks: int = FORECAST_HI
         "pu_location_id", "forecast_hour", "forecast_trips")
     naive = _profile_forecast(demand, cutoff, 1, horizon).select(
         "pu_location_id", "forecast_hour", F.col("forecast_trips").alias("naive_trips"))
-    hour_ts = F.timestamp_add("HOUR", F.col("pu_hour"), F.col("d").cast("timestamp_ntz"))
+    hour_ts = hour_start(F.col("d"), F.col("pu_hour"))
     actual = (
         demand.where(F.col("d") > F.lit(cutoff))
         .groupBy("pu_location_id", hour_ts.alias("forecast_hour")).agg(F.count(F.lit(1)).alias("actual"))

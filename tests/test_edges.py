@@ -71,6 +71,13 @@ def test_duration_and_calendar_ignore_session_time_zone(spark, zones, tz):
         r = one(prep(spark, zones, [{"pickup_ts": D(2017, 3, 12, 1, 50), "dropoff_ts": D(2017, 3, 12, 3, 10)}]))
         assert r["trip_duration"] == 4800
         assert (r["pu_hour"], r["do_hour"], r["pu_weekday"], r["pu_day"]) == (1, 3, "Sunday", 12)
+        # Wall-clock times inside the spring-forward gap of some zones.
+        r = one(prep(spark, zones, [{"pickup_ts": D(2017, 3, 12, 2, 56, 54), "dropoff_ts": D(2017, 3, 12, 3, 16, 45)}]))
+        assert r["trip_duration"] == 1191 and r["pu_hour"] == 2
+        r = one(prep(spark, zones, [{"pickup_ts": D(2017, 11, 5, 1, 30), "dropoff_ts": D(2017, 11, 6, 1, 29, 59)}]))
+        assert r["trip_duration"] == 86399
+        r = one(prep(spark, zones, [{"pickup_ts": D(2017, 6, 2, 10, 0), "dropoff_ts": D(2017, 5, 12, 9, 0, 1)}]))
+        assert r["trip_duration"] == -(21 * 86400 + 3599)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
