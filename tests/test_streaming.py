@@ -121,3 +121,26 @@ def test_streaming_command_line(spark, sf0001, workdir):
     got = windows.current_zone_ranking(spark, f"{workdir}/log")
     expected = reports.pickup_zones(prepare_trips(load_trips(spark, sf0001), load_zones(spark, sf0001)))
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_replayed_batches_leave_tables_unchanged(spark, workdir):
+    zones = spark.createDataFrame([(1, "A", "a", None)], ZONE_SCHEMA)
+    first = prepare_trips(spark.createDataFrame(
+        [_trip(D(2017, 3, 1, 10, 10)), _trip(D(2017, 3, 1, 12, 30))], TRIP_SCHEMA), zones)
+    second = prepare_trips(spark.createDataFrame(
+        [_trip(D(2017, 3, 1, 14, 5)), _trip(D(2017, 3, 1, 10, 20))], TRIP_SCHEMA), zones)
+    route = late.late_trip_router(f"{workdir}/job")
+    route(first, 0)
+    route(first, 0)  # a retried batch runs again with the same id
+    route(second, 1)
+    route(second, 1)
+    closed = {(r["window_start"], r["pu_borough"]): r["trip_count"] for r in late.closed_windows(spark, f"{workdir}/job").collect()}
+    assert closed == {(D(2017, 3, 1, 10), "A"): 1, (D(2017, 3, 1, 12), "A"): 1}
+    assert [r["pickup_ts"] for r in late.late_trips(spark, f"{workdir}/job").collect()] == [D(2017, 3, 1, 10, 20)]
+
+    write = windows.changelog_writer(f"{workdir}/log")
+    counts = windows.hourly_borough_pickups(first)
+    write(counts, 0)
+    write(counts, 0)
+    got = windows.current_hourly_borough_pickups(spark, f"{workdir}/log").collect()
+    assert sorted(r["trip_count"] for r in got) == [1, 1]
