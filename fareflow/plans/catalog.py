@@ -166,6 +166,14 @@ approx_duration_quantiles_by_borough = _analysis_query(
     analytics.approx_duration_quantiles_by_borough, "approx_duration_quantiles_by_borough")
 approx_top_routes = _analysis_query(analytics.approx_top_routes, "approx_top_routes")
 sample_trips_by_month = _analysis_query(analytics.sample_trips_by_month, "sample_trips_by_month")
+tip_rate_by_borough_hour = _analysis_query(analytics.tip_rate_by_borough_hour, "tip_rate_by_borough_hour")
+avg_speed_by_hour = _analysis_query(analytics.avg_speed_by_hour, "avg_speed_by_hour")
+tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
+trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
+zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")
+zone_demand_forecast = _analysis_query(learning.zone_demand_forecast, "zone_demand_forecast")
+zone_demand_forecast_backtest = _analysis_query(
+    learning.zone_demand_forecast_backtest, "zone_demand_forecast_backtest")
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +200,3 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of zones in the trip network, edges weighted by trips."""
     ranks = graph.pagerank(graph.trip_edges(prepared(spark, data_dir)))
     return ranks.select(F.col("id").alias("location_id"), "rank")
-
-
-tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
-trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
-zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")
-zone_demand_forecast = _analysis_query(learning.zone_demand_forecast, "zone_demand_forecast")
-tip_rate_by_borough_hour = _analysis_query(analytics.tip_rate_by_borough_hour, "tip_rate_by_borough_hour")
-avg_speed_by_hour = _analysis_query(analytics.avg_speed_by_hour, "avg_speed_by_hour")
-zone_demand_forecast_backtest = _analysis_query(learning.zone_demand_forecast_backtest, "zone_demand_forecast_backtest")
