@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators.prepare import prepare_trips
+from fareflow.operators.prepare import DEFAULT_YEAR, prepare_trips
 from fareflow.plans.reports import DEFAULT_RUN, REPORTS, SMALL_REPORTS
 from fareflow.session import scratch_dir
 from fareflow.sources.enriched import PARTITION_COLUMN, read_enriched, write_enriched
@@ -82,11 +82,11 @@ def balanced(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if splits < slots else df
 
 
-def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Prepare the trips once and stage them under the shared checkpoint
-    folder; returns the staged table, the input of every report."""
+def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Prepare the trips of ``year`` once and stage them under the shared
+    checkpoint folder; returns the staged table, the input of every report."""
     path = scratch_dir(spark, "enriched")
-    write_enriched(prepare_trips(balanced(trips), zones), path)
+    write_enriched(prepare_trips(balanced(trips), zones, year), path)
     return read_enriched(spark, path)
 
 
@@ -103,7 +103,8 @@ def _run(spark: SparkSession, t: DataFrame, out_dir: str, names: list[str], mode
 
 
 def run_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str,
-                names: Sequence[str] | None = None, mode: str = "errorifexists") -> DataFrame:
+                names: Sequence[str] | None = None, mode: str = "errorifexists",
+                year: int = DEFAULT_YEAR) -> DataFrame:
     """Compute and write the chosen reports, in sequence, one CSV folder
     each; returns the run log (``report``, ``elapsed_ns``).
 
@@ -118,11 +119,11 @@ def run_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir
         existing = [n for n in chosen if path_exists(spark, f"{out_dir}/{n}")]
         if existing:
             raise FileExistsError(f"report folders already exist: {', '.join(existing)}")
-    return _run(spark, stage_enriched(spark, trips, zones), out_dir, chosen, mode)
+    return _run(spark, stage_enriched(spark, trips, zones, year), out_dir, chosen, mode)
 
 
 def resume_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str,
-                   names: Sequence[str] | None = None) -> DataFrame:
+                   names: Sequence[str] | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Finish an interrupted run: compute only the chosen reports without a
     committed folder, replacing half-written output; completed folders are
     left untouched. Returns the log of the reports computed now."""
@@ -130,7 +131,7 @@ def resume_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_
     todo = [n for n in chosen if not report_committed(spark, out_dir, n)]
     if not todo:
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return _run(spark, stage_enriched(spark, trips, zones), out_dir, todo, "overwrite")
+    return _run(spark, stage_enriched(spark, trips, zones, year), out_dir, todo, "overwrite")
 
 
 # ---------------------------------------------------------------------------
@@ -192,7 +193,7 @@ FROM p GROUP BY run
 
 
 def append_month(spark: SparkSession, table_path: str, batch: DataFrame, zones: DataFrame,
-                 month: int, year: int = 2017) -> DataFrame:
+                 month: int, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load one month of raw trips into the enriched table, replacing
     whatever that month held; returns the whole table afterwards.
 
@@ -231,6 +232,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         p.add_argument("--out", required=True, help="output folder for the report folders and run log")
         p.add_argument("--reports", default=None, help="comma-separated report names (default: all 44)")
         p.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+        p.add_argument("--year", type=int, default=DEFAULT_YEAR, help="calendar year of the trips to keep")
         if cmd == "run":
             p.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     p = sub.add_parser("summarize")
@@ -247,9 +249,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     check_report_names(names)
     trips, zones = load_inputs(spark, args.trips, args.zones, args.input_format)
     if args.command == "run":
-        log = run_reports(spark, trips, zones, args.out, names, args.mode)
+        log = run_reports(spark, trips, zones, args.out, names, args.mode, args.year)
     else:
-        log = resume_reports(spark, trips, zones, args.out, names)
+        log = resume_reports(spark, trips, zones, args.out, names, args.year)
     log.show(len(REPORTS), truncate=False)
     return 0
 
