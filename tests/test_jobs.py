@@ -164,3 +164,20 @@ def test_ad_hoc_sql_over_registered_views(spark, inputs):
     n = spark.sql("SELECT count(*) FROM data WHERE pu_borough IS NOT NULL").first()[0]
     assert n == t.where("pu_borough IS NOT NULL").count()
     assert spark.sql("SELECT count(*) FROM zones").first()[0] == zones.count()
+
+
+def test_command_line_reads_csv_files(spark, sf001, workdir):
+    from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
+    from fareflow.sources.tables import read_lines_table
+
+    lines = read_lines_table(spark, f"{sf001}/raw_csv_lines.parquet")
+    key = F.regexp_replace("path", "[^A-Za-z0-9]", "_").alias("source_file")
+    (lines.where(F.col("path").startswith("trips/")).select(key, "line_no", "line").repartition("source_file")
+     .sortWithinPartitions("source_file", "line_no").drop("line_no")
+     .write.partitionBy("source_file").text(f"{workdir}/trips"))
+    lines.where("path = 'lookup/zone_lookup.csv'").orderBy("line_no").select("line").coalesce(1).write.text(f"{workdir}/zones")
+    assert jobs.main(["run", "--trips", f"{workdir}/trips/*/*.txt", "--zones", f"{workdir}/zones",
+                      "--out", f"{workdir}/out", "--input-format", "csv", "--reports", "pickup_zones"]) == 0
+    t = prepare_trips(parse_trip_lines(lines).drop("path", "line_no"), parse_zone_lines(lines))
+    back = read_report(spark, f"{workdir}/out/pickup_zones", reports.pickup_zones(t).schema)
+    assert_same_rows(back.collect(), reports.pickup_zones(t).collect())
