@@ -29,7 +29,7 @@ from fareflow.session import checkpoint_root
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-13
 PAGERANK_MAX_ROUNDS = 400
-CHECKPOINT_EVERY = 8
+CHECKPOINT_EVERY = 4
 COMPONENT_MAX_ROUNDS = 200
 
 
