@@ -1,4 +1,5 @@
-"""Data-quality accounting of the cleaning rules, and exact-copy detection.
+"""Data-quality accounting of the cleaning rules, anomaly counts of kept
+trips, and exact-copy detection.
 
 ``trip_quality_report`` reads the raw trips once. Rows are first grouped by
 all 17 columns (a partial aggregate collapses adjacent copies before the
@@ -12,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.calendar import duration_seconds
-from fareflow.operators.prepare import DEFAULT_YEAR, kept_condition, lookup_fits_broadcast, rejection_reason
+from fareflow.operators.prepare import (
+    DEFAULT_YEAR,
+    kept_condition,
+    lookup_fits_broadcast,
+    over_prepared_sql,
+    rejection_reason,
+)
 from fareflow.schema import TRIP_COLUMNS
 
 # The checks of the quality report, in report order.
@@ -105,3 +112,50 @@ FROM trip_records
 GROUP BY ALL
 HAVING count(*) > 1
 """
+
+
+# Anomaly checks over kept (prepared) trips, in report order: what each
+# check flags, as a predicate on the enriched columns.
+ANOMALY_RULES: list[tuple[str, str]] = [
+    ("voided_amounts", "total_amount < 0"),
+    ("total_not_sum_of_parts",
+     "abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge)) > 0.01"),
+    ("zero_distance", "trip_distance = 0"),
+    ("distance_over_100_miles", "trip_distance > 100"),
+    ("duration_over_1_day", "trip_duration > 86400"),
+    ("zero_passengers", "passenger_count = 0"),
+    ("unknown_pickup_zone", "pu_borough = 'Unknown'"),
+    ("unknown_dropoff_zone", "do_borough = 'Unknown'"),
+]
+
+
+def trip_anomalies(t: DataFrame) -> DataFrame:
+    """How many kept trips carry each known anomaly, and their share of
+    all kept trips: one row per check (``check``, ``row_count``, ``pct``).
+
+    One pass: every check is a conditional count in a single aggregate. A
+    NULL in a checked column does not count as an anomaly.
+    """
+    counts = t.agg(
+        F.count(F.lit(1)).alias("_kept"),
+        *[F.count(F.when(F.expr(rule), F.lit(1))).alias(name) for name, rule in ANOMALY_RULES],
+    )
+    names = [name for name, _ in ANOMALY_RULES]
+    long = counts.unpivot(["_kept"], names, "check", "row_count")
+    return long.select(
+        "check", "row_count",
+        F.try_divide(F.col("row_count") * F.lit(100.0), F.col("_kept")).alias("pct"),
+    )
+
+
+def _anomaly_sql() -> str:
+    parts = [
+        f"SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {rule}) AS row_count, "
+        f"CAST(count(*) FILTER (WHERE {rule}) AS DOUBLE) * 100.0 / NULLIF(count(*), 0) AS pct FROM prepared"
+        for name, rule in ANOMALY_RULES
+    ]
+    return over_prepared_sql("\nUNION ALL\n".join(parts))
+
+
+# Reference SQL of the anomaly counts.
+TRIP_ANOMALIES_SQL = _anomaly_sql()

@@ -200,3 +200,4 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of zones in the trip network, edges weighted by trips."""
     ranks = graph.pagerank(graph.trip_edges(prepared(spark, data_dir)))
     return ranks.select(F.col("id").alias("location_id"), "rank")
+trip_anomalies = _analysis_query(quality.trip_anomalies, "trip_anomalies")

@@ -118,3 +118,12 @@ def test_sample_is_reproducible_and_covers_every_month(enriched):
     months = {r[0] for r in enriched.select("pu_month").distinct().collect()}
     if total > 20_000:
         assert {r[0] for r in a.select("pu_month").distinct().collect()} == months
+
+
+def test_anomaly_counts_match_sql(enriched, duck):
+    df = quality.trip_anomalies(enriched)
+    expected = duck.execute(quality.TRIP_ANOMALIES_SQL)
+    assert df.columns == [d[0] for d in expected.description]
+    rows = df.collect()
+    assert [r["check"] for r in rows] == [n for n, _ in quality.ANOMALY_RULES]
+    assert_same_rows(rows, expected.fetchall())
