@@ -136,7 +136,10 @@ def zone_demand_clusters(t: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     )
     n_zones = shares.count()
     clustered = kmeans_clusters(shares, [f"h{h:02d}" for h in HOURS], max(1, min(k, n_zones)), seed)
-    names = t.groupBy("pu_location_id").agg(F.min("pu_borough").alias("borough"), F.min("pu_zone").alias("zone"))
+    names = (
+        t.groupBy("pu_location_id", "pu_borough", "pu_zone").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("pu_location_id").agg(F.min("pu_borough").alias("borough"), F.min("pu_zone").alias("zone"))
+    )
     return clustered.join(names, "pu_location_id", "left").select(
         F.col("pu_location_id").alias("location_id"), "borough", "zone", "trip_count",
         (F.col("_peak") - 1).cast("int").alias("peak_hour"), F.col("cluster").cast("int").alias("cluster"),

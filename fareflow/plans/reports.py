@@ -634,10 +634,16 @@ WHERE r = 1
 
 def top_zone_by_borough_payment(t: DataFrame) -> DataFrame:
     """The busiest pickup zone of each pickup borough and payment type."""
-    counts = (
+    # Count with the zone name as a grouping key (a hash aggregate over the
+    # trips), then fold names per id on the grouped rows: a string min over
+    # raw trips would force a sort-based aggregate.
+    by_name = (
         t.where(F.col("payment_type").isNotNull() & F.col("pu_location_id").isNotNull())
-        .groupBy("pu_borough", "payment_type", "pu_location_id")
-        .agg(F.count(F.lit(1)).alias("trip_count"), F.min("pu_zone").alias("zone"))
+        .groupBy("pu_borough", "payment_type", "pu_location_id", "pu_zone")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    counts = by_name.groupBy("pu_borough", "payment_type", "pu_location_id").agg(
+        F.sum("_n").alias("trip_count"), F.min("pu_zone").alias("zone")
     )
     top = top_per_group(counts, ["pu_borough", "payment_type"], "trip_count", "pu_location_id")
     return top.select(

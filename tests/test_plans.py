@@ -89,3 +89,27 @@ def test_partial_aggregation_before_shuffle(staged):
 def test_weekday_rankings_are_a_bounded_top_k(staged):
     plan = plan_text(reports.pickup_zones_by_weekday(staged))
     assert "TakeOrderedAndProject" in plan
+
+
+def _analyses(staged):
+    from fareflow.operators import quality
+    from fareflow.plans import analytics
+
+    names = ["od_matrix", "zone_hourly_demand", "monthly_borough_revenue", "approx_distinct_routes_by_month",
+             "approx_fare_quantiles_by_hour", "approx_duration_quantiles_by_borough", "approx_top_routes",
+             "sample_trips_by_month", "tip_rate_by_borough_hour", "avg_speed_by_hour"]
+    out = {n: getattr(analytics, n)(staged) for n in names}
+    out["trip_anomalies"] = quality.trip_anomalies(staged)
+    return out
+
+
+def test_trips_are_aggregated_by_hash(staged):
+    """The aggregate that reads the trips (lowest in the plan tree) is a
+    hash aggregate; a sort-based one would sort every input partition."""
+    frames = {n: f(staged) for n, f in reports.REPORTS.items()}
+    frames.update(_analyses(staged))
+    for name, df in frames.items():
+        tree = plan_text(df).split("\n\n")[0].splitlines()
+        aggregates = [ln.strip(" +-:") for ln in tree if "Aggregate" in ln]
+        if aggregates:
+            assert aggregates[-1].startswith(("HashAggregate", "ObjectHashAggregate")), (name, aggregates[-1])
