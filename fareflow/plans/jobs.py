@@ -2,9 +2,9 @@
 summarise saved run logs and load trips month by month.
 
 ``run_reports`` reads and prepares the raw trips once, stages the enriched
-table as Parquet (partitioned by pickup month) under the shared checkpoint
-folder, and computes every chosen report from the staged table, so each
-report reads only its own columns and months. Each report is written to
+table as Parquet (partitioned by pickup month) in the run's output folder,
+and computes every chosen report from the staged table, so each report
+reads only its own columns and months; a resumed run reuses the staging. Each report is written to
 its own headered CSV folder and its timing is appended to the run log as
 soon as it completes, so an interrupted run keeps the timings it made and
 :func:`resume_reports` can pick up where it stopped.
@@ -41,6 +41,7 @@ from fareflow.sources.files import (
 from fareflow.sources.tables import read_trip_table, read_zone_table
 
 RUN_LOG_FOLDER = "run_log"
+STAGED_FOLDER = "_enriched"
 
 
 def report_committed(spark: SparkSession, out_dir: str, name: str) -> bool:
@@ -82,14 +83,34 @@ def balanced(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if splits < slots else df
 
 
-def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Prepare the trips of ``year`` once and stage them under the shared
-    checkpoint folder; returns the staged table, the input of every report."""
-    path = scratch_dir(spark, "enriched")
-    write_enriched(prepare_trips(balanced(trips), zones, year), path)
+def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR,
+                   path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Prepare the trips of ``year`` once and stage them as Parquet
+    partitioned by pickup month (by default in a new folder under the
+    shared checkpoint folder); returns the staged table, the input of
+    every report."""
+    path = path or scratch_dir(spark, "enriched")
+    write_enriched(prepare_trips(balanced(trips), zones, year), path, mode=mode)
     return read_enriched(spark, path)
 
 
+def staged_for_run(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str, year: int,
+                   resuming: bool, overwrite: bool = False) -> DataFrame:
+    """The enriched table of a report run, kept in the run's output folder
+    (``_enriched``; the underscore hides it from readers of the folder).
+
+    When ``resuming``, a staging committed by the interrupted attempt is
+    read as it is, so the raw input is not read again, and a staging left
+    half written is replaced. A new run always stages afresh (replacing an
+    old staging only with ``overwrite``).
+    """
+    path = f"{out_dir}/{STAGED_FOLDER}"
+    if resuming and path_exists(spark, f"{path}/_SUCCESS"):
+        return read_enriched(spark, path)
+    mode = "overwrite" if (resuming or overwrite) else "errorifexists"
+    return stage_enriched(spark, trips, zones, year, path, mode=mode)
+
+
 def _run(spark: SparkSession, t: DataFrame, out_dir: str, names: list[str], mode: str) -> DataFrame:
     log: list[tuple[str, int]] = []
     for name in names:
@@ -116,10 +137,11 @@ def run_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir
     if mode not in ("errorifexists", "error", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
     if mode != "overwrite":
-        existing = [n for n in chosen if path_exists(spark, f"{out_dir}/{n}")]
+        existing = [n for n in chosen + [STAGED_FOLDER] if path_exists(spark, f"{out_dir}/{n}")]
         if existing:
-            raise FileExistsError(f"report folders already exist: {', '.join(existing)}")
-    return _run(spark, stage_enriched(spark, trips, zones, year), out_dir, chosen, mode)
+            raise FileExistsError(f"output folders already exist: {', '.join(existing)}")
+    t = staged_for_run(spark, trips, zones, out_dir, year, resuming=False, overwrite=mode == "overwrite")
+    return _run(spark, t, out_dir, chosen, mode)
 
 
 def resume_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str,
@@ -131,7 +153,8 @@ def resume_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_
     todo = [n for n in chosen if not report_committed(spark, out_dir, n)]
     if not todo:
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return _run(spark, stage_enriched(spark, trips, zones, year), out_dir, todo, "overwrite")
+    t = staged_for_run(spark, trips, zones, out_dir, year, resuming=True)
+    return _run(spark, t, out_dir, todo, "overwrite")
 
 
 # ---------------------------------------------------------------------------

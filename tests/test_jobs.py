@@ -81,8 +81,11 @@ def test_resume_skips_completed_and_replaces_partial(spark, inputs, workdir):
     (reports.REPORTS["pickup_zones"](t).limit(2).write.option("header", "true")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(f"{workdir}/pickup_zones"))
     assert not jobs.report_committed(spark, workdir, "pickup_zones")
+    staged_before = sorted(os.listdir(f"{workdir}/{jobs.STAGED_FOLDER}"))
     log = jobs.resume_reports(spark, *inputs, workdir, names)
     assert [r["report"] for r in log.collect()] == ["pickup_zones", "payment_counts"]
+    # The committed staging of the interrupted run is reused, not rewritten.
+    assert sorted(os.listdir(f"{workdir}/{jobs.STAGED_FOLDER}")) == staged_before
     assert {n: sorted(os.listdir(f"{workdir}/{n}")) for n in names[:2]} == before
     back = read_report(spark, f"{workdir}/pickup_zones", reports.REPORTS["pickup_zones"](t).schema)
     assert_same_rows(back.collect(), reports.pickup_zones(t).collect())
