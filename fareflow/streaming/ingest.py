@@ -21,6 +21,11 @@ from fareflow.sources.enriched import PARTITION_COLUMN, read_enriched
 from fareflow.sources.files import text_schema, typed
 
 
+# Files older than this (relative to the newest file seen) are never
+# skipped in practice: ten years of arrivals.
+MAX_FILE_AGE = "3650d"
+
+
 def trip_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of typed trips from headered trip CSV files arriving under
     ``landing_dir`` (searched recursively)."""
@@ -29,6 +34,9 @@ def trip_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("recursiveFileLookup", "true")
+        # Back-filled files often keep old modification times; the default
+        # age limit (7 days behind the newest file) would skip them.
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     for key, value in CSV_TEXT_OPTIONS.items():
         reader = reader.option(key, value)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.operators.prepare import over_prepared_sql, prepare_trips
 from fareflow.schema import TRIP_SCHEMA
+from fareflow.streaming.ingest import MAX_FILE_AGE
 
 BATCH_COLUMN = "batch_id"
 WINDOW_KEYS = ["window_start", "pu_borough"]
@@ -28,7 +29,10 @@ RANKING_KEYS = ["borough", "zone", "location_id"]
 
 def trip_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of typed trips from Parquet files arriving under ``path``."""
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(TRIP_SCHEMA).option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

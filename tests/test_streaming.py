@@ -144,3 +144,20 @@ def test_replayed_batches_leave_tables_unchanged(spark, workdir):
     write(counts, 0)
     got = windows.current_hourly_borough_pickups(spark, f"{workdir}/log").collect()
     assert sorted(r["trip_count"] for r in got) == [1, 1]
+
+
+def test_backfilled_files_with_old_timestamps_are_read(spark, workdir):
+    import os
+    import time as _time
+
+    zones = spark.createDataFrame([(1, "A", "a", None)], ZONE_SCHEMA)
+    spark.createDataFrame([_trip(D(2017, 5, 1, 9, 0))], TRIP_SCHEMA).coalesce(1).write.parquet(f"{workdir}/source/new")
+    stream = windows.trip_table_stream(spark, f"{workdir}/source")
+    windows.start_zone_ranking(stream, zones, f"{workdir}/log", f"{workdir}/ckpt", available_now=True).awaitTermination()
+    spark.createDataFrame([_trip(D(2017, 1, 1, 9, 0))] * 2, TRIP_SCHEMA).coalesce(1).write.parquet(f"{workdir}/source/old")
+    month_ago = _time.time() - 60 * 86400
+    for name in os.listdir(f"{workdir}/source/old"):
+        os.utime(f"{workdir}/source/old/{name}", (month_ago, month_ago))
+    stream = windows.trip_table_stream(spark, f"{workdir}/source")
+    windows.start_zone_ranking(stream, zones, f"{workdir}/log", f"{workdir}/ckpt", available_now=True).awaitTermination()
+    assert [r["trip_count"] for r in windows.current_zone_ranking(spark, f"{workdir}/log").collect()] == [3]
