@@ -45,3 +45,22 @@ def test_rankings_are_sorted(name, enriched):
     for a, b in zip(rows, rows[1:]):
         if a["trip_count"] == b["trip_count"] and a["location_id"] is not None and b["location_id"] is not None:
             assert a["location_id"] <= b["location_id"]
+
+
+def test_reports_do_not_depend_on_session_settings(spark, sf001, duck):
+    """Under a session in a daylight-saving time zone with ANSI mode off,
+    every report still matches its reference SQL (the data holds trips
+    inside the spring-forward gap)."""
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    old_ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        t = prepare_trips(load_trips(spark, sf001), load_zones(spark, sf001)).cache()
+        assert_same_rows(t.collect(), duck.execute(PREPARED_TRIPS_SQL).fetchall())
+        for name, report in reports.REPORTS.items():
+            assert_same_rows(report(t).collect(), duck.execute(reports.REPORT_SQL[name]).fetchall())
+        t.unpersist()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+        spark.conf.set("spark.sql.ansi.enabled", old_ansi)
