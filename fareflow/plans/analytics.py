@@ -218,3 +218,41 @@ WHERE trip_duration BETWEEN {SPEED_MIN_SECONDS} AND {SPEED_MAX_SECONDS}
   AND trip_distance BETWEEN {SPEED_MIN_MILES} AND {SPEED_MAX_MILES}
 GROUP BY pu_hour
 """)
+
+
+def hourly_trip_volume_by_zone_and_weekday(t: DataFrame) -> DataFrame:
+    """Mean pickups per hour for each pickup zone, weekday and hour of day,
+    counting hours without trips as zero.
+
+    The mean divides a slot's trips by the number of calendar dates of that
+    weekday between the first and last pickup date of the data (so a quiet
+    Monday counts), not by the dates that had trips. The per-weekday date
+    counts have at most seven rows and are joined to the grouped counts.
+    Slots without any trip are left out (their mean is 0).
+    """
+    trips = t.where(F.col("pu_location_id").isNotNull())
+    dated = trips.select("pu_location_id", pickup_date("pickup_ts").alias("_d"), "pu_hour", "pu_weekday")
+    span = dated.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
+    days = (
+        span.select(F.explode(F.sequence("_lo", "_hi")).alias("_d"))
+        .groupBy(F.date_format("_d", "EEEE").alias("pu_weekday")).agg(F.count(F.lit(1)).alias("_dates"))
+    )
+    counts = dated.groupBy("pu_location_id", "pu_weekday", "pu_hour").agg(F.count(F.lit(1)).alias("trip_count"))
+    return counts.join(F.broadcast(days), "pu_weekday").select(
+        "pu_location_id", "pu_weekday", "pu_hour", "trip_count",
+        (F.col("trip_count") / F.col("_dates")).alias("avg_hourly_trips"),
+    )
+
+
+HOURLY_TRIP_VOLUME_BY_ZONE_AND_WEEKDAY_SQL = over_prepared_sql("""
+SELECT c.pu_location_id, c.pu_weekday, c.pu_hour, c.trip_count,
+       CAST(c.trip_count AS DOUBLE) / d.dates AS avg_hourly_trips
+FROM (SELECT pu_location_id, pu_weekday, pu_hour, count(*) AS trip_count FROM prepared
+      WHERE pu_location_id IS NOT NULL GROUP BY pu_location_id, pu_weekday, pu_hour) c
+JOIN (SELECT dayname(d) AS pu_weekday, count(*) AS dates
+      FROM (SELECT unnest(generate_series(min(CAST(pickup_ts AS DATE)), max(CAST(pickup_ts AS DATE)),
+                                          INTERVAL 1 DAY)) AS d
+            FROM prepared WHERE pu_location_id IS NOT NULL)
+      GROUP BY 1) d
+  ON c.pu_weekday = d.pu_weekday
+""")

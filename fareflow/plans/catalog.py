@@ -168,6 +168,8 @@ approx_top_routes = _analysis_query(analytics.approx_top_routes, "approx_top_rou
 sample_trips_by_month = _analysis_query(analytics.sample_trips_by_month, "sample_trips_by_month")
 tip_rate_by_borough_hour = _analysis_query(analytics.tip_rate_by_borough_hour, "tip_rate_by_borough_hour")
 avg_speed_by_hour = _analysis_query(analytics.avg_speed_by_hour, "avg_speed_by_hour")
+hourly_trip_volume_by_zone_and_weekday = _analysis_query(
+    analytics.hourly_trip_volume_by_zone_and_weekday, "hourly_trip_volume_by_zone_and_weekday")
 tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
 trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
 zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")

@@ -58,7 +58,8 @@ def test_rejected_trips_partition_the_input(trips, enriched, duck):
 
 
 @pytest.mark.parametrize("name", ["od_matrix", "zone_hourly_demand", "monthly_borough_revenue", "approx_top_routes",
-                                  "tip_rate_by_borough_hour", "avg_speed_by_hour"])
+                                  "tip_rate_by_borough_hour", "avg_speed_by_hour",
+                                  "hourly_trip_volume_by_zone_and_weekday"])
 def test_analysis_matches_sql(name, enriched, duck):
     df = getattr(analytics, name)(enriched)
     expected = duck.execute(getattr(analytics, f"{name.upper()}_SQL"))
