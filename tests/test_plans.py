@@ -97,7 +97,8 @@ def _analyses(staged):
 
     names = ["od_matrix", "zone_hourly_demand", "monthly_borough_revenue", "approx_distinct_routes_by_month",
              "approx_fare_quantiles_by_hour", "approx_duration_quantiles_by_borough", "approx_top_routes",
-             "sample_trips_by_month", "tip_rate_by_borough_hour", "avg_speed_by_hour"]
+             "sample_trips_by_month", "tip_rate_by_borough_hour", "avg_speed_by_hour",
+             "hourly_trip_volume_by_zone_and_weekday"]
     out = {n: getattr(analytics, n)(staged) for n in names}
     out["trip_anomalies"] = quality.trip_anomalies(staged)
     return out
