@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import Substrings, Words, staged, steps
+from fareflow.llm.common import Substrings, Words, steps
 
 
 class Bytes:
@@ -95,7 +95,8 @@ def repeated_anchors(rows: DataFrame, kind: type, window: int, gram: int, hot: i
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchors.grams[places].view(np.int64)), pa.array(np.array(ids, np.int64)[owner])], ["anchor", "of_id"])
 
-    found = staged(rows.mapInArrow(scan_texts(scan), "anchor long, of_id long"), "anchors")
+    # Scanned twice, for the counts and for the join: cheaper than to store it.
+    found = rows.mapInArrow(scan_texts(scan), "anchor long, of_id long")
     again = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     return found.join(again, "anchor").groupBy("of_id").agg(
         F.collect_set(F.when(F.col("places") <= hot, F.col("anchor"))).alias("anchors"),

@@ -22,7 +22,7 @@ from fareflow.llm.common import Words, id_and_text
 from fareflow.llm.repeats import covered, repeated_anchors, repeated_windows, window_rows
 
 WINDOW_WORDS = 35
-GRAM_WORDS = 10
+GRAM_WORDS = 8
 
 
 def repeated_paths(rows: DataFrame, window: int = WINDOW_WORDS, gram: int | None = None) -> DataFrame:
