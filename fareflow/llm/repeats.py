@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.common import Substrings, Words, steps
@@ -84,6 +84,31 @@ def scan_texts(scan: Callable[[list[int], list[bytes], list], Iterator[pa.Record
     return run
 
 
+def frequent(rows: DataFrame, *keys: str, **more: Column) -> DataFrame:
+    """The rows whose ``keys`` (numbers) occur more than once, with the number
+    of their ``places`` and the aggregates of ``more``.
+
+    Counts are formed before the shuffle. They are then dealt out anew, under
+    a name of their own: a join of two plain shuffles is one whose partitions
+    Spark can split, so a key that holds a large part of all rows is spread.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("places"), *[c.alias(n) for n, c in more.items()]).where("places > 1")
+    dealt = counts.select(*[F.col(k).bitwiseXOR(F.lit(0)).alias(f"_{k}") for k in keys], "places", *more)
+    same = [rows[k] == dealt[f"_{k}"] for k in keys]
+    return rows.join(dealt, same).drop(*[f"_{k}" for k in keys])
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with two flags: ``copied`` if another row has the same text,
+    ``searched`` for one document of each text. All windows of a copied text
+    repeat, so only one of the copies has to be searched for the others' sake."""
+    keys = rows.select("doc_id", F.xxhash64("text").alias("key"), F.xxhash64(F.lit(1), "text").alias("other_key"))
+    copies = frequent(keys, "key", "other_key", first=F.min("doc_id")).groupBy(F.col("doc_id").alias("copy_id")).agg(
+        F.bool_or(F.col("doc_id") == F.col("first")).alias("is_first"))
+    return rows.join(copies, rows["doc_id"] == copies["copy_id"], "left").select(
+        "doc_id", "text", F.col("copy_id").isNotNull().alias("copied"), F.coalesce("is_first", F.lit(True)).alias("searched"))
+
+
 def repeated_anchors(rows: DataFrame, kind: type, window: int, gram: int, hot: int) -> DataFrame:
     """``(of_id, anchors, hot_anchors)``: for each document the anchors that
     occur again anywhere; ``hot_anchors`` those with over ``hot`` places."""
@@ -97,8 +122,7 @@ def repeated_anchors(rows: DataFrame, kind: type, window: int, gram: int, hot: i
 
     # Scanned twice, for the counts and for the join: cheaper than to store it.
     found = rows.mapInArrow(scan_texts(scan), "anchor long, of_id long")
-    again = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
-    return found.join(again, "anchor").groupBy("of_id").agg(
+    return frequent(found, "anchor").groupBy("of_id").agg(
         F.collect_set(F.when(F.col("places") <= hot, F.col("anchor"))).alias("anchors"),
         F.collect_set(F.when(F.col("places") > hot, F.col("anchor"))).alias("hot_anchors"),
     )
@@ -127,16 +151,12 @@ def window_rows(found: DataFrame, kind: type, window: int, gram: int) -> DataFra
     return found.mapInArrow(scan_texts(scan, 3), "window long, of_id long, at int")
 
 
-def repeated_windows(rows: DataFrame) -> DataFrame:
-    """The rows of :func:`window_rows` whose window occurs more than once,
-    with the number of its ``places``. Counts are formed before the shuffle
-    and the join may split a frequent window over many tasks."""
-    again = rows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1")
-    return rows.join(again, "window")
-
-
-def covered(n: int, firsts: np.ndarray, lasts: np.ndarray, window: int) -> np.ndarray:
-    """Which of ``n`` units lie in a window that starts from ``firsts[i]`` to ``lasts[i]``."""
+def covered(n: int, copied: bool, firsts: list[int] | None, lasts: list[int] | None, window: int) -> np.ndarray:
+    """Which of ``n`` units lie in a window that starts from ``firsts[i]`` to
+    ``lasts[i]``; in any window at all, if the text is ``copied``."""
+    if copied:
+        return np.full(n, n >= window)
+    firsts, lasts = np.array(firsts or [], np.int64), np.array(lasts or [], np.int64)
     change = np.zeros(n + 1, np.int64)
     np.add.at(change, np.minimum(firsts, n), 1)
     np.add.at(change, np.minimum(lasts + window, n), -1)

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.common import id_and_text
-from fareflow.llm.repeats import (Anchors, Bytes, covered, repeated_anchors, repeated_windows, scan_texts,
-                                  window_rows, with_anchor_in)
+from fareflow.llm.repeats import (Anchors, Bytes, covered, frequent, repeated_anchors, scan_texts, window_rows,
+                                  with_anchor_in, with_copies)
 
 WINDOW_BYTES = 200
 GRAM_BYTES = 40
@@ -196,11 +196,12 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, gram: int
     ``doc_id``; those that share one lose what repeats in either.
     """
     gram = gram or max(1, min(GRAM_BYTES, window // 2))
-    rows = id_and_text(docs)
-    listed = repeated_anchors(rows, Bytes, window, gram, hot)
-    found = rows.join(listed, rows["doc_id"] == listed["of_id"])
+    rows = with_copies(id_and_text(docs))
+    searched = rows.where("searched").select("doc_id", "text")
+    listed = repeated_anchors(searched, Bytes, window, gram, hot)
+    found = searched.join(listed, searched["doc_id"] == listed["of_id"])
     merged = _merged_repeats(found.where(F.size("anchors") > 0).select("doc_id", "text", "anchors"), window, gram)
-    single = repeated_windows(window_rows(found.where(F.size("hot_anchors") > 0).select("doc_id", "text", "hot_anchors"), Bytes, window, gram))
+    single = frequent(window_rows(found.where(F.size("hot_anchors") > 0).select("doc_id", "text", "hot_anchors"), Bytes, window, gram), "window")
     at = F.col("at").cast("long")
     spans = merged.union(single.select("of_id", at, at)).groupBy("of_id").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
@@ -208,9 +209,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, gram: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, firsts, lasts in zip(*batch.columns):
+            for doc_id, text, copied, firsts, lasts in zip(*batch.columns):
                 data = text.as_py().encode()
-                gone = covered(len(data), *(np.array(x.as_py() or [], np.int64) for x in (firsts, lasts)), window)
+                gone = covered(len(data), copied.as_py(), firsts.as_py(), lasts.as_py(), window)
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((doc_id.as_py(), kept, len(data), len(data) - len(kept), runs))
@@ -219,5 +220,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, gram: int
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return rows.join(spans, rows["doc_id"] == spans["of_id"], "left").select("doc_id", "text", "firsts", "lasts").mapInArrow(
+    return rows.join(spans, rows["doc_id"] == spans["of_id"], "left").select(
+        "doc_id", "text", "copied", "firsts", "lasts").mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

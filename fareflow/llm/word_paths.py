@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.common import Words, id_and_text
-from fareflow.llm.repeats import covered, repeated_anchors, repeated_windows, window_rows
+from fareflow.llm.repeats import covered, frequent, repeated_anchors, window_rows, with_copies
 
 WINDOW_WORDS = 35
 GRAM_WORDS = 8
@@ -32,7 +32,7 @@ def repeated_paths(rows: DataFrame, window: int = WINDOW_WORDS, gram: int | None
     gram = gram or max(1, min(GRAM_WORDS, window // 2))
     listed = repeated_anchors(rows, Words, window, gram, hot=2**62)
     found = rows.join(listed, rows["doc_id"] == listed["of_id"]).select("doc_id", "text", "anchors")
-    edges = repeated_windows(window_rows(found, Words, window, gram))
+    edges = frequent(window_rows(found, Words, window, gram), "window")
     # Positions that rise by one with equal counts keep the same difference to their rank.
     rank = F.row_number().over(Window.partitionBy("of_id", "places").orderBy("at"))
     return edges.withColumn("run", F.col("at") - rank).groupBy("of_id", "places", "run").agg(
@@ -50,24 +50,23 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, gram: int
     texts under ``window`` words stay whole. Rows are expected to differ in
     ``doc_id``; those that share one lose what repeats in either.
     """
-    rows = id_and_text(docs)
-    spans = repeated_paths(rows, window, gram).groupBy("of_id").agg(
+    rows = with_copies(id_and_text(docs))
+    spans = repeated_paths(rows.where("searched").select("doc_id", "text"), window, gram).groupBy("of_id").agg(
         F.collect_list(F.col("first").cast("long")).alias("firsts"), F.collect_list(F.col("last").cast("long")).alias("lasts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, firsts, lasts in zip(*batch.columns):
+            for doc_id, text, copied, firsts, lasts in zip(*batch.columns):
                 words = text.as_py().encode().split()
-                kept = words
-                if firsts.is_valid:
-                    gone = covered(len(words), *(np.array(x.as_py(), np.int64) for x in (firsts, lasts)), window)
-                    kept = [words[i] for i in np.flatnonzero(~gone)]
+                gone = covered(len(words), copied.as_py(), firsts.as_py(), lasts.as_py(), window)
+                kept = [words[i] for i in np.flatnonzero(~gone)] if gone.any() else words
                 out.append((doc_id.as_py(), b" ".join(kept).decode(), len(words), len(words) - len(kept)))
             columns = list(zip(*out)) or [[]] * 4
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              ["doc_id", "kept", "n_words", "n_removed"])
 
-    return rows.join(spans, rows["doc_id"] == spans["of_id"], "left").select("doc_id", "text", "firsts", "lasts").mapInArrow(
+    return rows.join(spans, rows["doc_id"] == spans["of_id"], "left").select(
+        "doc_id", "text", "copied", "firsts", "lasts").mapInArrow(
         cut, "doc_id long, kept string, n_words long, n_removed long")
