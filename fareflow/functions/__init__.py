@@ -1,43 +0,0 @@
-"""Column expressions: calendar fields, predicates and text parsing."""
-
-from fareflow.functions.calendar import (
-    NIGHTLIFE_DAYS,
-    SEASON_MONTHS,
-    calendar_columns,
-    duration_seconds,
-    in_season,
-    in_year,
-    is_nightlife,
-    ntz_literal,
-    pickup_date,
-    weekday_name,
-    year_bounds,
-)
-from fareflow.functions.parsing import (
-    blank_to_null,
-    parse_as,
-    parse_double,
-    parse_int,
-    parse_timestamp_ntz,
-    strip_line_end,
-)
-
-__all__ = [
-    "NIGHTLIFE_DAYS",
-    "SEASON_MONTHS",
-    "blank_to_null",
-    "calendar_columns",
-    "duration_seconds",
-    "in_season",
-    "in_year",
-    "is_nightlife",
-    "ntz_literal",
-    "parse_as",
-    "parse_double",
-    "parse_int",
-    "parse_timestamp_ntz",
-    "pickup_date",
-    "strip_line_end",
-    "weekday_name",
-    "year_bounds",
-]

@@ -46,9 +46,9 @@ def parse_double(text: Column | str) -> Column:
 
 
 def parse_timestamp_ntz(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` wall-clock time or NULL, including for
-    impossible dates such as the 30th of February."""
-    t = F.trim(_col(text))
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock time, without spaces around it,
+    or NULL, including for impossible dates such as the 30th of February."""
+    t = _col(text)
     part = [F.regexp_extract(t, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
     made = F.try_make_timestamp_ntz(
         years=part[0], months=part[1], days=part[2], hours=part[3], mins=part[4],

@@ -29,7 +29,7 @@ from fareflow.session import checkpoint_root
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-13
 PAGERANK_MAX_ROUNDS = 400
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 8
 COMPONENT_MAX_ROUNDS = 200
 
 
@@ -52,6 +52,7 @@ def connected_components(edges: DataFrame, max_rounds: int = COMPONENT_MAX_ROUND
     """``(id, component)``: the smallest node id of each node's connected
     component, treating edges as undirected."""
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     links = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = links.checkpoint()
@@ -78,6 +79,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = PAGE
     probability ``1 - damping`` and dangling mass spread uniformly; the
     ranks sum to 1."""
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     nodes = edge_nodes(edges).checkpoint()
     n = nodes.count()
     if n == 0:
@@ -112,6 +114,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = PAGE
         d_k = damping ** checkpoint_every
         if delta is not None and delta * d_k / (1.0 - d_k) < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     if not total or not math.isfinite(total):
         raise RuntimeError("PageRank iteration diverged")

@@ -119,7 +119,7 @@ HAVING count(*) > 1
 ANOMALY_RULES: list[tuple[str, str]] = [
     ("voided_amounts", "total_amount < 0"),
     ("total_not_sum_of_parts",
-     "abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge)) > 0.01"),
+     "abs(round(100 * (total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge)))) > 1"),
     ("zero_distance", "trip_distance = 0"),
     ("distance_over_100_miles", "trip_distance > 100"),
     ("duration_over_1_day", "trip_duration > 86400"),

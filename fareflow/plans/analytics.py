@@ -10,7 +10,7 @@ trips a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.calendar import pickup_date
@@ -226,33 +226,37 @@ def hourly_trip_volume_by_zone_and_weekday(t: DataFrame) -> DataFrame:
 
     The mean divides a slot's trips by the number of calendar dates of that
     weekday between the first and last pickup date of the data (so a quiet
-    Monday counts), not by the dates that had trips. The per-weekday date
-    counts have at most seven rows and are joined to the grouped counts.
-    Slots without any trip are left out (their mean is 0).
+    Monday counts), not by the dates that had trips. Every zone with a pickup
+    has all hours of every weekday in the span, also those without any trip.
     """
-    trips = t.where(F.col("pu_location_id").isNotNull())
-    dated = trips.select("pu_location_id", pickup_date("pickup_ts").alias("_d"), "pu_hour", "pu_weekday")
-    span = dated.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
-    days = (
-        span.select(F.explode(F.sequence("_lo", "_hi")).alias("_d"))
-        .groupBy(F.date_format("_d", "EEEE").alias("pu_weekday")).agg(F.count(F.lit(1)).alias("_dates"))
-    )
-    counts = dated.groupBy("pu_location_id", "pu_weekday", "pu_hour").agg(F.count(F.lit(1)).alias("trip_count"))
-    return counts.join(F.broadcast(days), "pu_weekday").select(
-        "pu_location_id", "pu_weekday", "pu_hour", "trip_count",
-        (F.col("trip_count") / F.col("_dates")).alias("avg_hourly_trips"),
-    )
+    known = t.where(F.col("pu_location_id").isNotNull())
+    day = pickup_date("pickup_ts")
+    # One row per zone: trips of each weekday and hour, and the dates seen.
+    slots = [(d, h) for d in range(1, 8) for h in range(24)]
+    zones = known.groupBy("pu_location_id").agg(
+        F.min(day).alias("_lo"), F.max(day).alias("_hi"),
+        F.array(*[F.count(F.when((F.dayofweek(day) == d) & (F.col("pu_hour") == h), F.lit(1))) for d, h in slots]).alias("_n"))
+    span = Window.partitionBy(F.lit(1))
+    dated = zones.withColumn("_first", F.min("_lo").over(span)).withColumn("_last", F.max("_hi").over(span))
+    # Dates of weekday d from first to last, by whole weeks.
+    since = F.pmod(F.col("_d") - F.dayofweek("_first"), F.lit(7))
+    dates = F.floor((F.datediff("_last", "_first") - since) / 7) + 1
+    return dated.select("*", F.posexplode("_n").alias("_slot", "trip_count")).withColumn(
+        "_d", (F.col("_slot") / 24).cast("int") + 1).withColumn("_dates", dates).where("_dates > 0").select(
+        "pu_location_id", F.date_format(F.date_add("_first", since.cast("int")), "EEEE").alias("pu_weekday"),
+        (F.col("_slot") % 24).alias("pu_hour"), "trip_count", (F.col("trip_count") / F.col("_dates")).alias("avg_hourly_trips"))
 
 
 HOURLY_TRIP_VOLUME_BY_ZONE_AND_WEEKDAY_SQL = over_prepared_sql("""
-SELECT c.pu_location_id, c.pu_weekday, c.pu_hour, c.trip_count,
-       CAST(c.trip_count AS DOUBLE) / d.dates AS avg_hourly_trips
-FROM (SELECT pu_location_id, pu_weekday, pu_hour, count(*) AS trip_count FROM prepared
-      WHERE pu_location_id IS NOT NULL GROUP BY pu_location_id, pu_weekday, pu_hour) c
-JOIN (SELECT dayname(d) AS pu_weekday, count(*) AS dates
+SELECT z.pu_location_id, d.pu_weekday, h.pu_hour, coalesce(c.trip_count, 0) AS trip_count,
+       CAST(coalesce(c.trip_count, 0) AS DOUBLE) / d.dates AS avg_hourly_trips
+FROM (SELECT DISTINCT pu_location_id FROM prepared WHERE pu_location_id IS NOT NULL) z
+CROSS JOIN (SELECT dayname(d) AS pu_weekday, count(*) AS dates
       FROM (SELECT unnest(generate_series(min(CAST(pickup_ts AS DATE)), max(CAST(pickup_ts AS DATE)),
                                           INTERVAL 1 DAY)) AS d
             FROM prepared WHERE pu_location_id IS NOT NULL)
       GROUP BY 1) d
-  ON c.pu_weekday = d.pu_weekday
+CROSS JOIN (SELECT CAST(unnest(range(24)) AS INTEGER) AS pu_hour) h
+LEFT JOIN (SELECT pu_location_id, pu_weekday, pu_hour, count(*) AS trip_count FROM prepared GROUP BY ALL) c
+  ON c.pu_location_id = z.pu_location_id AND c.pu_weekday = d.pu_weekday AND c.pu_hour = h.pu_hour
 """)

@@ -20,6 +20,7 @@ Command line::
 from __future__ import annotations
 
 import argparse
+import hashlib
 import time
 from collections.abc import Sequence
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from fareflow.operators.prepare import DEFAULT_YEAR, prepare_trips
 from fareflow.plans.reports import DEFAULT_RUN, REPORTS, SMALL_REPORTS
 from fareflow.session import scratch_dir
-from fareflow.sources.enriched import PARTITION_COLUMN, read_enriched, write_enriched
+from fareflow.sources.enriched import PARTITION_COLUMN, publish_month, read_enriched, write_enriched
 from fareflow.sources.files import (
     RUN_LOG_SCHEMA,
     path_exists,
@@ -42,6 +43,7 @@ from fareflow.sources.tables import read_trip_table, read_zone_table
 
 RUN_LOG_FOLDER = "run_log"
 STAGED_FOLDER = "_enriched"
+ORIGIN_FOLDER = "_enriched_from"
 
 
 def report_committed(spark: SparkSession, out_dir: str, name: str) -> bool:
@@ -70,9 +72,10 @@ def load_inputs(spark: SparkSession, trips_path: str, zones_path: str,
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input arrives in fewer splits
-    than there are task slots (a few large files or row groups); inputs
-    with enough splits are left as they are, without a shuffle."""
+    """Spread rows over the cluster when the input arrives in far fewer splits
+    than there are task slots (a few large files or row groups), so that most
+    of the cluster would idle; other inputs are left as they are, without a
+    shuffle."""
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
@@ -80,7 +83,7 @@ def balanced(df: DataFrame) -> DataFrame:
         # Sessions without a local context (Spark Connect) plan splits on
         # the server; leave the input as it is.
         return df
-    return df.repartition(slots) if splits < slots else df
+    return df.repartition(slots) if 4 * splits <= slots else df
 
 
 def stage_enriched(spark: SparkSession, trips: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR,
@@ -100,13 +103,19 @@ def staged_for_run(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_
     (``_enriched``; the underscore hides it from readers of the folder).
 
     When ``resuming``, a staging committed by the interrupted attempt is
-    read as it is, so the raw input is not read again, and a staging left
-    half written is replaced. A new run always stages afresh (replacing an
+    read as it is, so the raw input is not read again; it is an error if it
+    came from other input files or another year. A staging left half written
+    is replaced. A new run always stages afresh (replacing an
     old staging only with ``overwrite``).
     """
-    path = f"{out_dir}/{STAGED_FOLDER}"
+    path, origin = f"{out_dir}/{STAGED_FOLDER}", f"{out_dir}/{ORIGIN_FOLDER}"
+    files = sorted([*trips.inputFiles(), *zones.inputFiles()])
+    source = hashlib.sha256("\n".join([str(year), *files]).encode()).hexdigest()
     if resuming and path_exists(spark, f"{path}/_SUCCESS"):
+        if path_exists(spark, origin) and spark.read.text(origin).first()[0] != source:
+            raise ValueError(f"{path} was prepared from other input files or another year; start a new run")
         return read_enriched(spark, path)
+    spark.createDataFrame([(source,)], "value string").coalesce(1).write.mode("overwrite").text(origin)
     mode = "overwrite" if (resuming or overwrite) else "errorifexists"
     return stage_enriched(spark, trips, zones, year, path, mode=mode)
 
@@ -123,6 +132,37 @@ def _run(spark: SparkSession, t: DataFrame, out_dir: str, names: list[str], mode
     return spark.createDataFrame(log, RUN_LOG_SCHEMA)
 
 
+def logged_reports(spark: SparkSession, out_dir: str) -> list[tuple[str, int]]:
+    """The run log of an output folder: report and nanoseconds of each line."""
+    path = f"{out_dir}/{RUN_LOG_FOLDER}"
+    if not path_exists(spark, path):
+        return []
+    lines = parse_run_log_lines(read_run_logs(spark, path)).where("report is not null")
+    return [(r["report"], int(r["elapsed_ns"])) for r in lines.collect()]
+
+
+def _finish_times(spark: SparkSession, folders: list[str]) -> list[int]:
+    """When the newest part of each folder was written, in nanoseconds."""
+    newest = F.unix_micros(F.max("modificationTime"))
+    return [(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f).agg(newest).first()[0] or 0) * 1000
+            for f in folders]
+
+
+def log_unlogged(spark: SparkSession, out_dir: str, names: list[str]) -> None:
+    """Add the log lines of finished reports that a stopped run did not get
+    to write. Reports run one after the other, so a report took the time
+    since the folder before it was finished."""
+    known = {name for name, _ in logged_reports(spark, out_dir)}
+    done = [n for n in names if report_committed(spark, out_dir, n)]
+    if set(done) <= known:
+        return
+    before = [f"{out_dir}/{STAGED_FOLDER}"] if path_exists(spark, f"{out_dir}/{STAGED_FOLDER}/_SUCCESS") else []
+    times = _finish_times(spark, before + [f"{out_dir}/{n}" for n in done])
+    found = [(n, max(1, at - max((t for t in times if t < at), default=at)))
+             for n, at in zip(done, times[len(before):]) if n not in known]
+    write_run_log(spark.createDataFrame(found, RUN_LOG_SCHEMA), f"{out_dir}/{RUN_LOG_FOLDER}")
+
+
 def run_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir: str,
                 names: Sequence[str] | None = None, mode: str = "errorifexists",
                 year: int = DEFAULT_YEAR) -> DataFrame:
@@ -140,6 +180,9 @@ def run_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_dir
         existing = [n for n in chosen + [STAGED_FOLDER] if path_exists(spark, f"{out_dir}/{n}")]
         if existing:
             raise FileExistsError(f"output folders already exist: {', '.join(existing)}")
+    elif old := logged_reports(spark, out_dir):
+        kept = [line for line in old if line[0] not in chosen]
+        write_run_log(spark.createDataFrame(kept, RUN_LOG_SCHEMA), f"{out_dir}/{RUN_LOG_FOLDER}", mode="overwrite")
     t = staged_for_run(spark, trips, zones, out_dir, year, resuming=False, overwrite=mode == "overwrite")
     return _run(spark, t, out_dir, chosen, mode)
 
@@ -150,6 +193,7 @@ def resume_reports(spark: SparkSession, trips: DataFrame, zones: DataFrame, out_
     committed folder, replacing half-written output; completed folders are
     left untouched. Returns the log of the reports computed now."""
     chosen = check_report_names(names)
+    log_unlogged(spark, out_dir, chosen)
     todo = [n for n in chosen if not report_committed(spark, out_dir, n)]
     if not todo:
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
@@ -191,9 +235,9 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
 
 
 def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Saved run logs as lines (``path``, ``line_no``, ``line``); ``path``
-    is each part file, so its folder is the run."""
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    """Saved run logs under ``path``, at any depth, as lines (``path``,
+    ``line_no``, ``line``); ``path`` is each part file, so its folder is the run."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     return raw.withColumn("line_no", F.lit(None).cast("bigint")).select("path", "line_no", "line")
 
 
@@ -220,11 +264,10 @@ def append_month(spark: SparkSession, table_path: str, batch: DataFrame, zones:
     """Load one month of raw trips into the enriched table, replacing
     whatever that month held; returns the whole table afterwards.
 
-    The batch is prepared like every other load and written with dynamic
-    partition overwrite, which swaps in the one ``pu_month`` folder at
-    commit time: other months are untouched, rerunning the same batch gives
-    the same table, and readers see either the old or the new month's
-    files, never a mix of both.
+    The batch is prepared like every other load. Other months are untouched,
+    rerunning the same batch gives the same table, an empty batch empties
+    the month, and readers (:func:`read_enriched`) see either the old or the
+    new month, never a mix of both.
     """
     if not 1 <= month <= 12:
         raise ValueError("month must be between 1 and 12")
@@ -232,12 +275,7 @@ def append_month(spark: SparkSession, table_path: str, batch: DataFrame, zones:
     end = F.make_timestamp_ntz(F.lit(year + month // 12), F.lit(month % 12 + 1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     rows = batch.where((F.col("pickup_ts") >= start) & (F.col("pickup_ts") < end))
     prepared = prepare_trips(rows, zones, year).where(F.col(PARTITION_COLUMN) == F.lit(month))
-    (
-        prepared.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(table_path)
-    )
+    publish_month(prepared, table_path, month)
     return read_enriched(spark, table_path)
 
 

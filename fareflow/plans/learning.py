@@ -12,24 +12,21 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.calendar import hour_start, pickup_date, weekday_name
 from fareflow.operators.models import holdout_errors, kmeans_clusters, numeric_features, regression_pipeline
+from fareflow.session import checkpoint_root
 
 TRAIN_MONTHS = tuple(range(1, 11))
 TEST_MONTHS = (11, 12)
 
-# Distances and durations beyond these are clipped as model inputs only
-# (absurd recorded distances would otherwise dominate a linear fit).
-MAX_FEATURE_DISTANCE = 100.0
-MAX_FEATURE_DURATION = 4 * 3600.0
-# Zone ids above this share one category (the lookup has a few hundred).
-MAX_ZONE_CODE = 1023
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("pu_month").isin(*TRAIN_MONTHS)), rows.where(F.col("pu_month").isin(*TEST_MONTHS))
 
 
-def _clip(c: str, hi: float):
-    return F.least(F.greatest(F.col(c).cast("double"), F.lit(0.0)), F.lit(hi))
+def _growth(c: str):
+    """Logarithm of a size, so that absurd recorded values do not dominate a
+    linear fit; negative values count as zero."""
+    return F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
 
 
 def _fit_and_score(rows: DataFrame, numeric: dict, coded: dict, text: dict, label: str, loss: str):
@@ -58,8 +55,7 @@ def tip_amount_model(t: DataFrame) -> DataFrame:
     One row: ``train_rows, test_rows, rmse, baseline_rmse`` where the
     baseline predicts the mean training tip. Squared loss matches the
     reported error and is solved from one pass of sufficient statistics
-    (normal equations); absurd distances and durations are clipped as
-    inputs.
+    (normal equations); distances and durations enter as logarithms.
     """
     rows = t.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()).withColumn(
         "label", F.col("tip_amount").cast("double")
@@ -67,8 +63,7 @@ def tip_amount_model(t: DataFrame) -> DataFrame:
     numeric = {
         "fare": F.col("fare_amount"), "extra_fee": F.col("extra"), "tax": F.col("mta_tax"),
         "tolls": F.col("tolls_amount"), "surcharge": F.col("improvement_surcharge"),
-        "distance": _clip("trip_distance", MAX_FEATURE_DISTANCE),
-        "duration": _clip("trip_duration", MAX_FEATURE_DURATION),
+        "distance": _growth("trip_distance"), "duration": _growth("trip_duration"),
         "passengers": F.col("passenger_count"),
     }
     coded = {"hour_cat": _code("pu_hour"),
@@ -94,16 +89,15 @@ def trip_duration_model(t: DataFrame) -> DataFrame:
     rows = t.where(
         F.col("trip_duration").between(60, 10_800) & F.col("trip_distance").isNotNull()
     ).withColumn("label", F.col("trip_duration").cast("double"))
-    dist = _clip("trip_distance", MAX_FEATURE_DISTANCE)
-    numeric = {"distance": dist, "distance_sqrt": F.sqrt(dist), "passengers": F.col("passenger_count")}
-    zone_code = {side: F.when(F.col(f"{side}_location_id").between(0, MAX_ZONE_CODE), _code(f"{side}_location_id"))
-                 .otherwise(F.lit(0.0)) for side in ("pu", "do")}
+    dist = _growth("trip_distance")
+    numeric = {"distance": dist, "distance_squared": dist * dist, "distance_cubed": dist * dist * dist,
+               "passengers": F.col("passenger_count")}
+    zones = {f"{side}_cat": F.coalesce(F.col(f"{side}_location_id").cast("string"), F.lit("?")) for side in ("pu", "do")}
     coded = {
         "hour_cat": _code("pu_hour"), "weekday_cat": F.dayofweek("pickup_ts").cast("double"),
-        "pu_cat": zone_code["pu"], "do_cat": zone_code["do"],
         "pay_cat": F.when(F.col("payment_type").between(0, 9), _code("payment_type")).otherwise(F.lit(0.0)),
     }
-    train_rows, scored, mean_dur = _fit_and_score(rows, numeric, coded, {}, "label", "huber")
+    train_rows, scored, mean_dur = _fit_and_score(rows, numeric, coded, zones, "label", "huber")
     errors = holdout_errors(scored, "label", mean_dur if mean_dur is not None else 0.0)
     return errors.select(
         F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("n").cast("bigint").alias("test_rows"),
@@ -118,35 +112,33 @@ def zone_demand_clusters(t: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster pickup zones by the shape of their 24-hour demand profile.
 
     Each zone's profile is its share of pickups in each hour of the day
-    (one pivoting aggregate over the trips), so zones cluster by when they
+    (one aggregate over the trips, stored as a row per zone), so zones cluster by when they
     are busy, not by how busy. Returns ``location_id, borough, zone,
     trip_count, peak_hour, cluster``.
     """
+    checkpoint_root(t.sparkSession)
     counts = (
         t.where(F.col("pu_location_id").isNotNull())
-        .groupBy("pu_location_id").pivot("pu_hour", HOURS).agg(F.count(F.lit(1)))
-        .na.fill(0, [str(h) for h in HOURS])
+        .groupBy("pu_location_id").agg(
+            F.min("pu_borough").alias("borough"), F.min("pu_zone").alias("zone"),
+            *[F.count(F.when(F.col("pu_hour") == h, F.lit(1))).alias(str(h)) for h in HOURS])
+        .checkpoint()
     )
     total = sum((F.col(str(h)) for h in HOURS), F.lit(0))
     shares = counts.select(
-        "pu_location_id", total.alias("trip_count"),
+        "pu_location_id", "borough", "zone", total.alias("trip_count"),
         *[(F.col(str(h)) / total).alias(f"h{h:02d}") for h in HOURS],
         F.array_position(F.array(*[F.col(str(h)) for h in HOURS]),
                          F.greatest(*[F.col(str(h)) for h in HOURS])).alias("_peak"),
     )
     n_zones = shares.count()
     clustered = kmeans_clusters(shares, [f"h{h:02d}" for h in HOURS], max(1, min(k, n_zones)), seed)
-    names = (
-        t.groupBy("pu_location_id", "pu_borough", "pu_zone").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("pu_location_id").agg(F.min("pu_borough").alias("borough"), F.min("pu_zone").alias("zone"))
-    )
-    return clustered.join(names, "pu_location_id", "left").select(
+    return clustered.select(
         F.col("pu_location_id").alias("location_id"), "borough", "zone", "trip_count",
         (F.col("_peak") - 1).cast("int").alias("peak_hour"), F.col("cluster").cast("int").alias("cluster"),
     )
 
 
-FORECAST_HISTORY_WEEKS = 8
 FORECAST_HORIZON_HOURS = 14 * 24
 
 
@@ -154,27 +146,32 @@ FORECAST_SCHEMA = "pu_location_id int, forecast_hour timestamp_ntz, pu_weekday s
 
 
 def _pickup_demand(t: DataFrame) -> DataFrame:
-    return t.where(F.col("pu_location_id").isNotNull()).select(
-        "pu_location_id", pickup_date("pickup_ts").alias("d"), "pu_hour",
-    )
+    """Pickups per zone, date and hour: ``pu_location_id, d, pu_hour, n``,
+    stored, so that the trips are read once."""
+    checkpoint_root(t.sparkSession)
+    known = t.where(F.col("pu_location_id").isNotNull())
+    return known.groupBy("pu_location_id", pickup_date("pickup_ts").alias("d"), "pu_hour").agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
 
 
-def _profile_forecast(demand: DataFrame, last_day: dt.date, history_weeks: int, horizon_hours: int) -> DataFrame:
+def _profile_forecast(demand: DataFrame, first_day: dt.date, last_day: dt.date, horizon_hours: int) -> DataFrame:
     """Weekly-profile forecast of the ``horizon_hours`` after ``last_day``
-    from the ``history_weeks`` weeks ending on it."""
-    first_day = F.date_sub(F.lit(last_day), 7 * history_weeks - 1)
-    window = demand.where((F.col("d") >= first_day) & (F.col("d") <= F.lit(last_day)))
+    from the days ``first_day`` to ``last_day``, for every zone of ``demand``."""
+    n_days = (last_day - first_day).days + 1
+    # Spark numbers weekdays from 1 for Sunday; how often each occurs:
+    first = first_day.isoweekday() % 7
+    dates = [max(len(range((d - first) % 7, n_days, 7)), 1) for d in range(7)]
+    inside = F.when(F.col("d").between(F.lit(first_day), F.lit(last_day)), F.col("n")).otherwise(0)
     slot = (F.dayofweek("d") - 1) * 24 + F.col("pu_hour")
     profile = (
-        window.withColumn("_slot", slot)
-        .groupBy("pu_location_id").pivot("_slot", list(range(168))).agg(F.count(F.lit(1)))
-    )
-    profile = profile.na.fill(0, [str(s) for s in range(168)]).select(
-        "pu_location_id", F.array(*[F.col(str(s)).cast("double") / history_weeks for s in range(168)]).alias("_p")
+        demand.select("pu_location_id", slot.alias("_slot"), inside.alias("_n"))
+        .groupBy("pu_location_id").pivot("_slot", list(range(168))).agg(F.sum("_n"))
+        .na.fill(0, [str(s) for s in range(168)])
+        .select("pu_location_id", F.array(*[F.col(str(s)).cast("double") / dates[s // 24] for s in range(168)]).alias("_p"))
     )
-    first = F.date_add(F.lit(last_day), 1)
+    after = F.date_add(F.lit(last_day), 1)
     hours = profile.select("pu_location_id", "_p", F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1))).alias("_k"))
-    at_hour = hour_start(F.date_add(first, (F.col("_k") / 24).cast("int")), F.col("_k") % 24)
+    at_hour = hour_start(F.date_add(after, (F.col("_k") / 24).cast("int")), F.col("_k") % 24)
     at = hours.select("pu_location_id", at_hour.alias("forecast_hour"), "_p")
     return at.select(
         "pu_location_id", "forecast_hour", weekday_name("forecast_hour").alias("pu_weekday"),
@@ -184,32 +181,30 @@ def _profile_forecast(demand: DataFrame, last_day: dt.date, history_weeks: int,
     )
 
 
-def zone_demand_forecast(t: DataFrame, history_weeks: int = FORECAST_HISTORY_WEEKS,
-                         horizon_hours: int = FORECAST_HORIZON_HOURS) -> DataFrame:
+def zone_demand_forecast(t: DataFrame, horizon_hours: int = FORECAST_HORIZON_HOURS) -> DataFrame:
     """Forecast hourly pickups per zone for the hours after the data ends.
 
     Seasonal weekly profile: the forecast for a zone at a future hour is
-    the zone's mean pickups in the same weekday and hour over the last
-    ``history_weeks`` weeks, hours without trips counting as zero. Rows:
+    the zone's mean pickups in the same weekday and hour over all dates of
+    the data, hours without trips counting as zero. Rows:
     ``pu_location_id, forecast_hour, pu_weekday, pu_hour,
-    forecast_trips`` for every zone seen in the window and every hour of
-    the horizon (an empty slot forecasts 0).
+    forecast_trips`` for every pickup zone and every hour of the horizon
+    (an empty slot forecasts 0).
     """
     demand = _pickup_demand(t)
-    last_day = demand.agg(F.max("d")).first()[0]
+    first_day, last_day = demand.agg(F.min("d"), F.max("d")).first()
     if last_day is None:
         return t.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    return _profile_forecast(demand, last_day, history_weeks, horizon_hours)
+    return _profile_forecast(demand, first_day, last_day, horizon_hours)
 
 
 BACKTEST_DAYS = 14
 
 
-def zone_demand_forecast_backtest(t: DataFrame, history_weeks: int = FORECAST_HISTORY_WEEKS,
-                                  holdout_days: int = BACKTEST_DAYS) -> DataFrame:
+def zone_demand_forecast_backtest(t: DataFrame, holdout_days: int = BACKTEST_DAYS) -> DataFrame:
     """How well the demand forecast would have done: forecast the last
-    ``holdout_days`` of the data from the weeks before them and compare
-    with what happened, hour by hour and zone by zone (hours without trips
+    ``holdout_days`` of the data from the days before them and compare
+    with what happened, for every zone and every hour (hours without trips
     count as zero).
 
     One row: ``zones, hours, actual_trips, forecast_trips, mae`` of the
@@ -217,29 +212,17 @@ def zone_demand_forecast_backtest(t: DataFrame, history_weeks: int = FORECAST_HI
     before the hold-out (the usual seasonal baseline).
     """
     demand = _pickup_demand(t)
-    last_day = demand.agg(F.max("d")).first()[0]
+    first_day, last_day = demand.agg(F.min("d"), F.max("d")).first()
     if last_day is None:
         return t.sparkSession.createDataFrame(
             [], "zones bigint, hours bigint, actual_trips double, forecast_trips double, mae double, naive_mae double")
     cutoff = last_day - dt.timedelta(days=holdout_days)
-    horizon = holdout_days * 24
-    model = _profile_forecast(demand, cutoff, history_weeks, horizon).select(
-        "pu_location_id", "forecast_hour", "forecast_trips")
-    naive = _profile_forecast(demand, cutoff, 1, horizon).select(
-        "pu_location_id", "forecast_hour", F.col("forecast_trips").alias("naive_trips"))
-    hour_ts = hour_start(F.col("d"), F.col("pu_hour"))
-    actual = (
-        demand.where(F.col("d") > F.lit(cutoff))
-        .groupBy("pu_location_id", hour_ts.alias("forecast_hour")).agg(F.count(F.lit(1)).alias("actual"))
-    )
-    keys = ["pu_location_id", "forecast_hour"]
-    cells = model.join(naive, keys, "full").join(actual, keys, "full").select(
-        "pu_location_id",
-        F.coalesce("actual", F.lit(0)).cast("double").alias("a"),
-        F.coalesce("forecast_trips", F.lit(0.0)).alias("f"),
-        F.coalesce("naive_trips", F.lit(0.0)).alias("n"),
-        "forecast_hour",
-    )
+    horizon, keys = holdout_days * 24, ["pu_location_id", "forecast_hour"]
+    model = _profile_forecast(demand, min(first_day, cutoff), cutoff, horizon).select(*keys, F.col("forecast_trips").alias("f"))
+    naive = _profile_forecast(demand, cutoff - dt.timedelta(days=6), cutoff, horizon).select(*keys, F.col("forecast_trips").alias("n"))
+    actual = demand.where(F.col("d") > F.lit(cutoff)).select(
+        "pu_location_id", hour_start(F.col("d"), F.col("pu_hour")).alias("forecast_hour"), F.col("n").cast("double").alias("_a"))
+    cells = model.join(naive, keys).join(actual, keys, "left").withColumn("a", F.coalesce("_a", F.lit(0.0)))
     return cells.agg(
         F.countDistinct("pu_location_id").alias("zones"),
         F.countDistinct("forecast_hour").alias("hours"),

@@ -784,7 +784,21 @@ REPORTS: dict[str, ReportFn] = {
 
 # Default selection of the batch job: the 41 core reports and the three
 # value ranges.
-DEFAULT_RUN: list[str] = list(REPORTS)[:44]
+DEFAULT_RUN: list[str] = [
+    "avg_distance", "avg_total_amount", "avg_duration", "avg_efficiency", "vendor_share",
+    "avg_passengers", "avg_tip", "trips_by_hour", "trips_by_month", "pickup_zones",
+    "avg_borough_trips_by_weekday", "avg_distinct_distance_by_hour", "distinct_distances",
+    "avg_tip_by_weekday_hour", "dropoff_zones_nightlife", "dropoff_zones", "pickup_zones_summer",
+    "pickup_zones_winter", "pickup_borough_share", "dropoff_borough_share",
+    "pickup_zones_by_payment", "payments_by_hour", "avg_distinct_total_by_hour",
+    "dropoff_zones_fall", "dropoff_zones_summer", "dropoff_zones_spring", "dropoff_zones_winter",
+    "pickup_zones_fall", "pickup_zones_spring", "pickup_zones_nightlife", "pickup_zones_by_weekday",
+    "dropoff_zones_by_weekday", "avg_borough_trips_by_day", "pickups_by_borough_hour",
+    "dropoffs_by_borough_hour", "avg_borough_pickups_by_hour",
+    "avg_passengers_by_borough_weekday_hour", "avg_total_by_weekday_hour",
+    "dropoff_zones_by_payment", "payments_by_borough", "payment_counts", "distance_range",
+    "duration_range", "total_amount_range",
+]
 
 # Reports whose row count is bounded by a fixed key space.
 SMALL_REPORTS: frozenset[str] = frozenset({

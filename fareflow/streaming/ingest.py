@@ -21,9 +21,9 @@ from fareflow.sources.enriched import PARTITION_COLUMN, read_enriched
 from fareflow.sources.files import text_schema, typed
 
 
-# Files older than this (relative to the newest file seen) are never
-# skipped in practice: ten years of arrivals.
-MAX_FILE_AGE = "3650d"
+# Longer than any file can be old: archives and copies may carry the
+# modification time 0, and no file may be skipped for its age.
+MAX_FILE_AGE = "3650000d"
 
 
 def trip_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

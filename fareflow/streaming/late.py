@@ -4,7 +4,8 @@ Spark's built-in watermark drops rows behind it without a trace. This job
 keeps them: it applies the same rule Spark uses (the watermark of a
 micro-batch is the largest pickup time seen in earlier batches minus the
 delay) inside ``foreachBatch`` and routes each trip either to the window
-counts or, when it is behind the watermark, to a late-row table.
+counts or, when its window has closed, to a late-row table. A trip behind
+the watermark whose window is still open counts.
 
 Tables under the job's folder, each partitioned by batch id so that a
 replayed batch overwrites only its own partition (exactly-once results
@@ -14,10 +15,11 @@ without a transactional table format):
 * ``pending``: per-batch partial counts of on-time trips per window;
 * ``closed``: final counts of each window, written once, in the batch whose
   watermark passes the window's end;
-* ``late``: the prepared trips that arrived behind the watermark.
+* ``late``: the prepared trips that arrived after their window had closed.
 
-A window closes when the watermark reaches its end; every trip for a
-closed window arrives behind the watermark, so closed counts never change.
+A window closes when the watermark reaches its end, and its trips are late
+from then on, so closed counts never change. Pending counts are also kept
+by the date of their window: a batch reads only the dates of open windows.
 """
 
 from __future__ import annotations
@@ -39,11 +41,11 @@ from fareflow.streaming.windows import BATCH_COLUMN, hourly_borough_pickups
 DEFAULT_DELAY = dt.timedelta(hours=1)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN).parquet(path)
+        .partitionBy(BATCH_COLUMN, *by).parquet(path)
     )
 
 
@@ -61,9 +63,11 @@ def late_trip_router(job_dir: str, delay: dt.timedelta = DEFAULT_DELAY) -> Calla
         watermark = prev_max - delay if prev_max is not None else None
         rows = batch.persist()
         try:
-            behind = F.col("pickup_ts") < ntz_literal(watermark) if watermark is not None else F.lit(False)
+            window_end = F.window("pickup_ts", "1 hour")["end"]
+            behind = F.coalesce(window_end <= ntz_literal(watermark), F.lit(False)) if watermark is not None else F.lit(False)
             _write_batch(rows.where(behind), late, batch_id)
-            _write_batch(hourly_borough_pickups(rows.where(~behind)), pending, batch_id)
+            counts = hourly_borough_pickups(rows.where(~behind)).withColumn("window_date", F.to_date("window_end"))
+            _write_batch(counts, pending, batch_id, "window_date")
             batch_max = rows.agg(F.max("pickup_ts")).first()[0]
         finally:
             rows.unpersist()
@@ -75,7 +79,7 @@ def late_trip_router(job_dir: str, delay: dt.timedelta = DEFAULT_DELAY) -> Calla
         new_watermark = new_max - delay
         closing = F.col("window_end") <= ntz_literal(new_watermark)
         if watermark is not None:
-            closing = closing & (F.col("window_end") > ntz_literal(watermark))
+            closing = closing & (F.col("window_end") > ntz_literal(watermark)) & (F.col("window_date") >= F.lit(watermark.date()))
         finished = (
             spark.read.parquet(pending).where((F.col(BATCH_COLUMN) <= batch_id) & closing)
             .groupBy("window_start", "window_end", "pu_borough").agg(F.sum("trip_count").alias("trip_count"))
@@ -108,7 +112,7 @@ def closed_windows(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def late_trips(spark: SparkSession, job_dir: str) -> DataFrame:
-    """Prepared trips that arrived behind the watermark, with their batch."""
+    """Prepared trips that arrived after their window had closed, with their batch."""
     schema = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
     if not path_exists(spark, f"{job_dir}/late"):
         return spark.createDataFrame([], schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_views
+from row_checks import assert_same_rows, duck_views
 from fareflow.operators import quality
 from fareflow.operators.prepare import REJECTED_TRIPS_SQL, over_prepared_sql, prepare_trips, rejected_trips
 from fareflow.plans import analytics

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from fareflow.schema import TRIP_FIELDS, ZONE_FIELDS
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.files import read_trip_csv, read_zone_csv, write_report

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_views
+from row_checks import assert_same_rows, duck_views
 from fareflow.operators.prepare import prepare_trips
 from fareflow.plans import jobs, reports
 from fareflow.sources.enriched import read_enriched, write_enriched
@@ -184,3 +184,44 @@ def test_command_line_reads_csv_files(spark, sf001, workdir):
     t = prepare_trips(parse_trip_lines(lines).drop("path", "line_no"), parse_zone_lines(lines))
     back = read_report(spark, f"{workdir}/out/pickup_zones", reports.pickup_zones(t).schema)
     assert_same_rows(back.collect(), reports.pickup_zones(t).collect())
+
+
+def test_empty_batch_empties_the_month(spark, inputs, workdir):
+    trips, zones = inputs
+    path = f"{workdir}/table"
+    before = jobs.append_month(spark, path, trips, zones, 3)
+    other = before.where("pu_month != 3 or pu_month is null").count()
+    assert before.where("pu_month = 3").count() > 0
+    open_reader = jobs.read_enriched(spark, path)
+    after = jobs.append_month(spark, path, trips.limit(0), zones, 3)
+    assert (after.where("pu_month = 3").count(), after.count()) == (0, other)
+    assert open_reader.where("pu_month = 3").count() == before.where("pu_month = 3").count()
+
+
+def test_run_log_has_one_line_per_report(spark, inputs, workdir):
+    trips, zones = inputs
+    names = ["avg_tip", "payment_counts"]
+    out = f"{workdir}/out"
+    jobs.run_reports(spark, trips, zones, out, names)
+    jobs.run_reports(spark, trips, zones, out, names[:1], mode="overwrite")
+    assert sorted(n for n, _ in jobs.logged_reports(spark, out)) == names
+    # A run that stopped after a report was committed and before its line was written:
+    stopped = f"{workdir}/stopped"
+    jobs.run_reports(spark, trips, zones, stopped, names[:1])
+    jobs.write_report(jobs.REPORTS[names[1]](jobs.read_enriched(spark, f"{stopped}/_enriched")), f"{stopped}/{names[1]}")
+    assert jobs.resume_reports(spark, trips, zones, stopped, names).count() == 0
+    log = jobs.logged_reports(spark, stopped)
+    assert sorted(n for n, _ in log) == names and all(t > 0 for _, t in log)
+
+
+def test_resume_refuses_a_table_of_another_year(spark, inputs, workdir):
+    trips, zones = inputs
+    jobs.run_reports(spark, trips, zones, f"{workdir}/out", ["avg_tip"])
+    with pytest.raises(ValueError, match="another year"):
+        jobs.resume_reports(spark, trips, zones, f"{workdir}/out", ["avg_tip", "payment_counts"], year=2018)
+
+
+def test_logs_of_several_runs_are_read_together(spark, workdir):
+    for run in "ab":
+        jobs.write_run_log(spark.createDataFrame([("avg_tip", 5)], jobs.RUN_LOG_SCHEMA), f"{workdir}/{run}")
+    assert jobs.summarize_runs(jobs.read_run_logs(spark, workdir)).count() == 2

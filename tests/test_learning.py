@@ -94,7 +94,7 @@ def test_forecast_backtest_on_a_steady_zone(spark):
     r = learning.zone_demand_forecast_backtest(prepare_trips(spark.createDataFrame(rows, schema), zones)).first()
     assert (r["zones"], r["hours"]) == (2, 336)
     assert r["actual_trips"] == 5.0 and r["forecast_trips"] == pytest.approx(4.0)
-    cells = 336 + 1
+    cells = 2 * 336
     assert r["mae"] == pytest.approx(1 / cells)
     assert r["naive_mae"] == pytest.approx(1 / cells)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_views
+from row_checks import assert_same_rows, duck_views
 from fareflow.operators.prepare import PREPARED_TRIPS_SQL, prepare_trips
 from fareflow.plans import reports
 from fareflow.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA

@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from fareflow.operators.prepare import prepare_trips
 from fareflow.plans import reports
 from fareflow.schema import TRIP_FIELDS, TRIP_SCHEMA, ZONE_SCHEMA
@@ -100,16 +100,16 @@ def test_watermark_routes_stragglers_to_late_table(spark, workdir):
     closed = {(r["window_start"], r["pu_borough"]): r["trip_count"] for r in late.closed_windows(spark, f"{workdir}/job").collect()}
     # Wave 1 is read with no watermark and leaves it at 11:00 (closing
     # 10:00-11:00); wave 2 is read at 11:00 (10:15 is late) and leaves 11:30;
-    # wave 3 is read at 11:30 (11:10 is late, 11:50 is not) and leaves 13:05,
-    # closing 11:00-12:00 and 12:00-13:00.
+    # wave 3 is read at 11:30, when 11:00-12:00 is still open, so 11:10 and
+    # 11:50 count, and leaves 13:05, closing 11:00-12:00 and 12:00-13:00.
     assert closed == {
         (D(2017, 3, 1, 10), "A"): 2,
         (D(2017, 3, 1, 11), "B"): 2,
-        (D(2017, 3, 1, 11), "A"): 1,
+        (D(2017, 3, 1, 11), "A"): 2,
         (D(2017, 3, 1, 12), "A"): 2,
     }
     late_rows = sorted(r["pickup_ts"] for r in late.late_trips(spark, f"{workdir}/job").collect())
-    assert late_rows == [D(2017, 3, 1, 10, 15), D(2017, 3, 1, 11, 10)]
+    assert late_rows == [D(2017, 3, 1, 10, 15)]
 
 
 def test_streaming_command_line(spark, sf0001, workdir):
