@@ -47,6 +47,9 @@ class _WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
+        # One sign after a letter or digit is a token of its own.
+        if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum():
+            return self[word[:-1]] + self[word[-1]]
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
