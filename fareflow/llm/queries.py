@@ -76,9 +76,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the labels is never learned from."""
     docs = read_documents(spark, data_dir)
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select(F.col("doc_id").alias("of_id"), "toxic")
-    known = docs.join(labels.where(F.col("toxic").isNotNull()), F.col("doc_id") == F.col("of_id"))
-    found = toxicity.score(docs, toxicity.train(known.where(fold(4) != 2).select("doc_id", "text", "toxic")))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(fold(4) != 2)))
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
 
 

@@ -103,13 +103,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Learn from rows ``(doc_id, text, toxic)``; rows that lack one are left out."""
-    rows = labelled.where("doc_id is not null and text is not null and toxic in (0, 1)")
+def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_TEXTS) -> ToxicityModel:
+    """Learn from the texts of ``docs`` that rows ``(doc_id, toxic)`` label;
+    rows that lack a value are left out.
+
+    The labels are sampled first. The sample is small whatever the size of
+    the tables, so it is sent to the texts and no text is shuffled.
+    """
+    rows = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("of_id"), "toxic")
     counts = {int(r[0]): r[1] for r in rows.groupBy("toxic").count().collect()}
     share = {k: min(1.0, per_class / n) for k, n in counts.items()}
     part = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
-    sample = rows.where(F.pmod(F.xxhash64(F.lit(23), "doc_id"), F.lit(1_000_000)) < part * 1_000_000)
+    sample = rows.where(F.pmod(F.xxhash64(F.lit(23), "of_id"), F.lit(1_000_000)) < part * 1_000_000).limit(4 * per_class)
+    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("of_id"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -226,11 +226,11 @@ def test_toxicity_of_words_and_pairs(spark, docs, empty):
         extra = [[], ["gruff"], ["red"], ["fox"], ["red", "fox"]][i % 5]
         rows.append((i, " ".join(words + extra), int(i % 5 in (1, 4))))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(table.where("doc_id < 1600"))
+    model = toxicity.train(table, table.where("doc_id < 1600"))
     found = toxicity.score(table.where("doc_id >= 1600"), model).join(table.select("doc_id", "toxic"), "doc_id")
     assert found.where("predicted = toxic").count() >= 0.97 * found.count()
     assert toxicity.score(docs, model).where("score between 0 and 1").count() == docs.count()
-    assert toxicity.score(docs, toxicity.train(empty.withColumn("toxic", F.lit(1)))).where("predicted = 1").count() == 0
+    assert toxicity.score(docs, toxicity.train(empty, empty.withColumn("toxic", F.lit(1)))).where("predicted = 1").count() == 0
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=x>Menu</a></nav>
