@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import graph, quality
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
 from fareflow.operators.prepare import rejected_trips
-from fareflow.plans import analytics, jobs, learning, reports
+from fareflow.plans import analytics, fleet, jobs, learning, reports
 from fareflow.session import scratch_dir
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.enriched import read_enriched, write_enriched
@@ -170,6 +170,9 @@ tip_rate_by_borough_hour = _analysis_query(analytics.tip_rate_by_borough_hour, "
 avg_speed_by_hour = _analysis_query(analytics.avg_speed_by_hour, "avg_speed_by_hour")
 hourly_trip_volume_by_zone_and_weekday = _analysis_query(
     analytics.hourly_trip_volume_by_zone_and_weekday, "hourly_trip_volume_by_zone_and_weekday")
+zone_fleet_balance = _analysis_query(fleet.zone_fleet_balance, "zone_fleet_balance")
+trips_underway_by_hour = _analysis_query(fleet.trips_underway_by_hour, "trips_underway_by_hour")
+shared_ride_savings = _analysis_query(fleet.shared_ride_savings, "shared_ride_savings")
 tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
 trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
 zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")
