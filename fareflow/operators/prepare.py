@@ -100,19 +100,26 @@ def with_duration(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_duration", duration_seconds("pickup_ts", "dropoff_ts"))
 
 
+def enrich(trips: DataFrame, zones: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Add both zones, both calendars and the duration; other columns stay."""
+    if broadcast is None:
+        broadcast = lookup_fits_broadcast(zones)
+    return (
+        trips.transform(with_zone, zones, "pu", broadcast)
+        .transform(with_zone, zones, "do", broadcast)
+        .withColumns({**calendar_columns("pu"), **calendar_columns("do")})
+        .transform(with_duration)
+    )
+
+
 def prepare_trips(trips: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR,
                   broadcast: bool | None = None) -> DataFrame:
     """The enriched trip table (32 columns) from raw trips and the lookup."""
-    if broadcast is None:
-        broadcast = lookup_fits_broadcast(zones)
     return (
         trips.select(*TRIP_COLUMNS)
         .transform(drop_untimed)
         .transform(within_year, year)
-        .transform(with_zone, zones, "pu", broadcast)
-        .transform(with_zone, zones, "do", broadcast)
-        .withColumns({**calendar_columns("pu"), **calendar_columns("do")})
-        .transform(with_duration)
+        .transform(enrich, zones, broadcast)
         .select(*ENRICHED_COLUMNS)
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import graph, quality
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
 from fareflow.operators.prepare import rejected_trips
-from fareflow.plans import analytics, fleet, jobs, learning, reports
+from fareflow.plans import analytics, feed, fleet, jobs, learning, reports
 from fareflow.session import scratch_dir
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.enriched import read_enriched, write_enriched
@@ -173,6 +173,7 @@ hourly_trip_volume_by_zone_and_weekday = _analysis_query(
 zone_fleet_balance = _analysis_query(fleet.zone_fleet_balance, "zone_fleet_balance")
 trips_underway_by_hour = _analysis_query(fleet.trips_underway_by_hour, "trips_underway_by_hour")
 shared_ride_savings = _analysis_query(fleet.shared_ride_savings, "shared_ride_savings")
+trip_anomalies = _analysis_query(quality.trip_anomalies, "trip_anomalies")
 tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
 trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
 zone_demand_clusters = _analysis_query(learning.zone_demand_clusters, "zone_demand_clusters")
@@ -205,4 +206,20 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of zones in the trip network, edges weighted by trips."""
     ranks = graph.pagerank(graph.trip_edges(prepared(spark, data_dir)))
     return ranks.select(F.col("id").alias("location_id"), "rank")
-trip_anomalies = _analysis_query(quality.trip_anomalies, "trip_anomalies")
+
+
+def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of the feed as last corrected: a table stored by pickup year
+    and month, brought up to date delivery by delivery."""
+    path = scratch_dir(spark, "feed-trips")
+    feed.follow_feed(spark.read.parquet(table_path(data_dir, feed.FEED_TABLE)), load_zones(spark, data_dir), path)
+    return feed.read_trips(spark, path)
+
+
+def refresh_daily_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, distance, tips and revenue per day, pickup zone and payment
+    type, kept up to date from what each delivery of the feed changes."""
+    trips, totals = scratch_dir(spark, "feed-trips"), scratch_dir(spark, "feed-totals")
+    messages = spark.read.parquet(table_path(data_dir, feed.FEED_TABLE))
+    feed.follow_feed(messages, load_zones(spark, data_dir), trips, totals)
+    return feed.read_totals(spark, totals)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import argparse
 import hashlib
+import re
 import time
 from collections.abc import Sequence
 
@@ -234,11 +235,31 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def report_times_across_runs(lines: DataFrame) -> DataFrame:
+    """One row per report named in a valid timing line: the number of runs
+    that hold it, its mean, shortest and longest time in seconds over all
+    lines, and the run of the longest (of several, the first by name)."""
+    times = parse_run_log_lines(lines).where("report is not null").withColumn("_s", F.col("elapsed_ns") / F.lit(1e9))
+    return times.groupBy("report").agg(
+        F.count_distinct("run").alias("run_count"),
+        F.avg("_s").alias("avg_seconds"),
+        F.min("_s").alias("min_seconds"),
+        F.max("_s").alias("max_seconds"),
+        F.min(F.struct((-F.col("_s")).alias("s"), "run"))["run"].alias("slowest_run"),
+    )
+
+
 def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Saved run logs under ``path``, at any depth, as lines (``path``,
-    ``line_no``, ``line``); ``path`` is each part file, so its folder is the run."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    return raw.withColumn("line_no", F.lit(None).cast("bigint")).select("path", "line_no", "line")
+    """Saved run logs in the folder ``path``, at any depth, as lines (``path``,
+    ``line_no``, ``line``). Paths of files in sub-folders are relative to the
+    folder, so that runs are named by their sub-folders."""
+    root = re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", path).rstrip("/") + "/"
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file = F.regexp_replace(file, r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "")
+    inside = F.substring(file, len(root) + 1, 1 << 30)
+    name = F.when(file.startswith(root) & inside.contains("/"), inside).otherwise(file)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return raw.select(name.alias("path"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
 
 
 # Reference SQL of the run summaries, over a view ``run_logs``.
@@ -254,6 +275,18 @@ SELECT run, count(s) AS report_count, sum(s) AS total_seconds, avg(s) AS avg_sec
 FROM p GROUP BY run
 """
 
+# Reference SQL of the report times over all runs, over a view ``run_logs``.
+REPORT_TIMES_ACROSS_RUNS_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS run,
+         regexp_extract(line, '^\s*\(\s*([^,()]*[^,()\s])\s*,\s*([-+0-9.eE]+)\s*\)\s*$', ['report', 'ns']) AS m
+  FROM run_logs),
+p AS (SELECT run, m.report AS report, TRY_CAST(m.ns AS DOUBLE) / 1e9 AS s FROM m WHERE TRY_CAST(m.ns AS DOUBLE) IS NOT NULL)
+SELECT report, count(DISTINCT run) AS run_count, avg(s) AS avg_seconds, min(s) AS min_seconds, max(s) AS max_seconds,
+       arg_min(run, (-s, run)) AS slowest_run
+FROM p GROUP BY report
+"""
+
 
 # ---------------------------------------------------------------------------
 # Monthly loads
@@ -304,7 +337,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session("fareflow-reports")
     if args.command == "summarize":
-        summarize_runs(read_run_logs(spark, args.logs)).orderBy("run").show(truncate=False)
+        lines = read_run_logs(spark, args.logs)
+        summarize_runs(lines).orderBy("run").show(truncate=False)
+        report_times_across_runs(lines).orderBy("report").show(len(REPORTS), truncate=False)
         return 0
     names = args.reports.split(",") if args.reports else None
     check_report_names(names)

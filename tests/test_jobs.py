@@ -223,5 +223,9 @@ def test_resume_refuses_a_table_of_another_year(spark, inputs, workdir):
 
 def test_logs_of_several_runs_are_read_together(spark, workdir):
     for run in "ab":
-        jobs.write_run_log(spark.createDataFrame([("avg_tip", 5)], jobs.RUN_LOG_SCHEMA), f"{workdir}/{run}")
-    assert jobs.summarize_runs(jobs.read_run_logs(spark, workdir)).count() == 2
+        jobs.write_run_log(spark.createDataFrame([("avg_tip", 5 * 10**9)], jobs.RUN_LOG_SCHEMA), f"{workdir}/runs of/{run}")
+    jobs.write_run_log(spark.createDataFrame([("avg_tip", 2 * 10**9), ("Avg_tip", 1)], jobs.RUN_LOG_SCHEMA), f"{workdir}/runs of/b")
+    lines = jobs.read_run_logs(spark, f"file://{workdir}")
+    assert {r["run"] for r in jobs.summarize_runs(lines).collect()} == {"runs of/a", "runs of/b"}
+    times = {r["report"]: tuple(r)[1:] for r in jobs.report_times_across_runs(lines).collect()}
+    assert times == {"avg_tip": (2, 4.0, 2.0, 5.0, "runs of/a"), "Avg_tip": (1, 1e-9, 1e-9, 1e-9, "runs of/b")}
