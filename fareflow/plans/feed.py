@@ -189,7 +189,7 @@ def _apply_changes(spark: SparkSession, changes_path: str, path: str, number: in
     groups = spark.read.schema(groups.schema).parquet(groups_path)
     days = [r[0] for r in groups.where(F.struct(*TOTALS_VALUES) != F.col("was")).select(part_name(DAY)).distinct().collect()]
     rows = groups.where(part_name(DAY).isin(days) & (F.col("trip_count") > 0)).select(*STORED_TOTALS.names)
-    replace_parts(rows.coalesce(1), path, DAY, days, number, delivery, new_folder(number))
+    replace_parts(rows.coalesce(1), path, (), days, number, delivery, new_folder(number))
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:

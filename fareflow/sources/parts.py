@@ -59,7 +59,12 @@ def new_folder(number: int) -> str:
 def replace_parts(rows: DataFrame, path: str, columns: Sequence[str], parts: Sequence[str],
                   number: int, label: int, folder: str) -> None:
     """Make ``rows`` the whole content of ``parts``; a part without rows is
-    emptied. ``parts`` may be empty, which only logs the update."""
+    emptied. ``parts`` may be empty, which only logs the update.
+
+    Each part gets sub-folders named by ``columns``. A table of few rows in
+    many parts passes no columns: its parts then share files, and readers
+    pick the current rows.
+    """
     spark = rows.sparkSession
     if parts:
         rows.write.partitionBy(*columns).parquet(f"{path}/{folder}")
@@ -75,7 +80,7 @@ def replace_parts(rows: DataFrame, path: str, columns: Sequence[str], parts: Seq
 def read_parts(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str],
                log: Sequence[Row] | None = None) -> DataFrame:
     """The current content of the table, or its content as of ``log``. Files
-    of replaced parts are skipped by their folder names."""
+    of replaced parts are skipped by their folder names, if they have any."""
     log = read_log(spark, path) if log is None else log
     current = {line["part"]: line["folder"] for line in log if line["part"] is not None}
     if not current:
