@@ -1,67 +1,55 @@
 """Mixing sources to target weights, in an order that any prefix keeps to.
 
-Each source's documents form blocks of about equal size. The blocks are
-scheduled the way a proportionate-fair scheduler shares a processor: block
-j of a source with weight w may not start before slot ``floor(j / w)`` and
-must be placed by slot ``ceil((j + 1) / w)``, and of the blocks that may
-start, the one with the earliest deadline goes next. At every slot each
-source is then less than one block away from its target share.
-
-Weights are whole numbers of slots in a repeating period, so the schedule
-of one period, which depends on the weights alone, gives the slot of every
-block of any source by arithmetic.
+Each source's documents are numbered in random order and form blocks of
+equal size. The blocks are scheduled the way a proportionate-fair scheduler
+shares a processor: block j of a source with weight w may not start before
+slot ``floor(j / w)`` and must be placed by slot ``ceil((j + 1) / w)``, and
+of the blocks that may start, the one with the earliest deadline goes next.
+At every slot each source is then less than one block away from its target
+share, however long the mix is: weights are exact fractions, never rounded.
 
 No document is dropped or repeated. A source that is smaller than its
 weight asks for ends early and leaves its slots empty; ``on_target`` marks
-the documents before the first such end.
+the documents before the first block that a source cannot fill.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from array import array
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCUMENTS = 64
-PERIOD = 1000
 # Target shares are the sources' own shares raised to this power: under 1,
 # small sources come earlier than their size alone would bring them.
 EXPONENT = 0.7
 
 
-def slots_in_period(weights: dict, period: int = PERIOD) -> dict:
-    """Whole slots for each key in proportion to its weight, at least one
-    each; their sum is the period."""
-    period = max(period, 4 * len(weights))
-    total = sum(weights.values())
-    exact = {k: w / total * period for k, w in weights.items()}
-    slots = {k: max(1, math.floor(x)) for k, x in exact.items()}
-    order = sorted(slots, key=lambda k: (slots[k] - exact[k], str(k)))
-    for i in range(period - sum(slots.values())):
-        slots[order[i % len(order)]] += 1
-    while (over := sum(slots.values()) - period) > 0:
-        largest = max(slots, key=lambda k: (slots[k], str(k)))
-        slots[largest] -= min(over, slots[largest] - 1)
-    return slots
-
-
-def schedule(slots: dict) -> dict:
-    """The slots of each key's blocks in one period, earliest deadline first
-    among the blocks whose release time has come."""
-    period = sum(slots.values())
-    waiting = [(0, str(k), k, 0) for k in slots]
-    heapq.heapify(waiting)
-    ready, placed = [], {k: [] for k in slots}
-    for now in range(period):
+def schedule(weights: dict, blocks: dict) -> dict:
+    """The slots of each key's blocks, earliest deadline first among the
+    blocks whose release time has come."""
+    keys = sorted(weights, key=lambda k: (k is None, str(k)))
+    exact = [Fraction(weights[k]) for k in keys]
+    unit = math.lcm(*(w.denominator for w in exact))
+    share = [int(w * unit) for w in exact]
+    total = sum(share)
+    waiting = [(0, i, 0) for i, k in enumerate(keys) if blocks[k]]
+    ready, placed, now = [], {k: array("q") for k in keys}, 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
         while waiting and waiting[0][0] <= now:
-            _, name, k, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * period // slots[k]), name, k, j))
-        _, name, k, j = heapq.heappop(ready)
-        placed[k].append(now)
-        if j + 1 < slots[k]:
-            heapq.heappush(waiting, ((j + 1) * period // slots[k], name, k, j + 1))
+            _, i, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(j + 1) * total // share[i]), i, j))
+        _, i, j = heapq.heappop(ready)
+        placed[keys[i]].append(now)
+        now += 1
+        if j + 1 < blocks[keys[i]]:
+            heapq.heappush(waiting, ((j + 1) * total // share[i], i, j + 1))
     return placed
 
 
@@ -74,29 +62,38 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, exponent: float =
     ``weights`` names a target share for each source; sources that it does
     not name, and all sources if it is not given, get their own share of the
     documents raised to ``exponent``. A null source is a source of its own.
-    Only one count per source reaches the driver.
+
+    To number a source's documents, they are dealt by hash into runs, which
+    are counted and then sorted each by itself. A run holds about the square
+    root of all documents, so neither a run nor the list of runs gets long.
+    The driver holds that list and one slot per block.
     """
     spark = docs.sparkSession
-    sizes = {r[0]: r[1] for r in docs.groupBy("source").count().collect()}
+    sizes = {r[0]: r[1] for r in docs.groupBy(F.col("source").cast("string")).count().collect()}
     total = sum(sizes.values())
     targets = {s: float((weights or {}).get(s, (n / total) ** exponent)) for s, n in sizes.items()}
     if any(not w > 0 for w in targets.values()):
         raise ValueError("weights must be positive")
-    placed = schedule(slots_in_period(targets)) if targets else {}
-    period = sum(map(len, placed.values()))
-    rows, ends = [], []
-    for source, at in placed.items():
-        blocks = -(-sizes[source] // block_documents)
-        rows.append((source, blocks, at))
-        ends.append(blocks // len(at) * period + at[blocks % len(at)])  # its first slot without a block
-    plan = spark.createDataFrame(rows, "of_source string, blocks long, slots array<int>")
-    mixed = docs.join(F.broadcast(plan), docs["source"].cast("string").eqNullSafe(plan["of_source"]))
-    chance = F.xxhash64(F.lit(3), "doc_id")
-    mixed = mixed.withColumn("mix_place", chance).withColumn("_block", F.pmod(chance, "blocks"))
-    slot = F.floor(F.col("_block") / F.size("slots")) * period + F.element_at(
-        "slots", (F.col("_block") % F.size("slots")).cast("int") + 1)
-    return mixed.withColumn("mix_slot", slot.cast("long")).withColumn(
-        "on_target", F.col("mix_slot") < min(ends, default=0)).select(*docs.columns, "mix_slot", "mix_place", "on_target")
+    # The last block of each source is the one it cannot fill; it may be empty.
+    placed = schedule(targets, {s: n // block_documents + 1 for s, n in sizes.items()})
+    end = min((at[-1] for at in placed.values()), default=0)
+
+    runs = spark.createDataFrame([(s, n // (math.isqrt(total) + 1) + 1) for s, n in sizes.items()], "_source string, _runs long")
+    dealt = docs.join(F.broadcast(runs), docs["source"].cast("string").eqNullSafe(runs["_source"])).withColumn(
+        "mix_place", F.xxhash64(F.lit(3), "doc_id")).withColumn("_run", F.pmod("mix_place", "_runs"))
+    rows, before = [], dict.fromkeys(sizes, 0)
+    for source, run, n in dealt.groupBy("_source", "_run").count().collect():
+        first = before[source]
+        before[source] += n
+        block = first // block_documents
+        rows.append((source, run, first - block * block_documents, placed[source][block:before[source] // block_documents + 1].tolist()))
+    plan = spark.createDataFrame(rows, "_of_source string, _of_run long, _first long, _slots array<long>")
+    in_run = F.row_number().over(Window.partitionBy("_source", "_run").orderBy("mix_place", "doc_id")) - 1
+    mixed = dealt.withColumn("_number", in_run).join(
+        F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_of_source")) & (F.col("_run") == F.col("_of_run")))
+    slot = F.get("_slots", F.floor((F.col("_first") + F.col("_number")) / block_documents).cast("int"))
+    return mixed.withColumn("mix_slot", slot).withColumn("on_target", F.col("mix_slot") < end).select(
+        *docs.columns, "mix_slot", "mix_place", "on_target")
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

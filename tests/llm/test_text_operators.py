@@ -163,12 +163,26 @@ def test_token_files_round_trip(spark, docs, empty, workdir):
 
 
 def test_schedule_keeps_within_a_block_of_the_targets():
-    slots = mixing.slots_in_period({"a": 0.5, "b": 0.3, None: 0.1999, "tiny": 0.0001})
-    placed = mixing.schedule(slots)
-    assert sorted(s for at in placed.values() for s in at) == list(range(1000))
+    weights, n = {"a": 50_000, "b": 30_000, None: 19_990, "None": 7, "tiny": 3}, 200_000
+    total = sum(weights.values())
+    placed = mixing.schedule(weights, {k: w * n // total + 2 for k, w in weights.items()})
+    assert sorted(s for at in placed.values() for s in at if s < n) == list(range(n))
     for key, at in placed.items():
-        done = np.searchsorted(at, np.arange(1001))
-        assert np.abs(done - np.arange(1001) * slots[key] / 1000).max() < 1
+        done = np.searchsorted(at, np.arange(n + 1))
+        assert np.abs(done * total - np.arange(n + 1) * weights[key]).max() < total
+
+
+def test_every_prefix_of_the_mix_is_within_a_block_of_the_targets(spark):
+    weights = {"hot": 61_803, "b": 20_000, "c": 18_117, "rare": 80}
+    source = F.expr("case when id % 500 = 0 then 'rare' when id % 5 = 1 then 'b' when id % 5 = 2 then 'c' else 'hot' end")
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixed = mixing.mix_sources(docs, weights, block_documents=8).orderBy("mix_slot", "mix_place").toPandas()
+    assert mixed["doc_id"].nunique() == len(mixed) == 60_000
+    kept, total = mixed[mixed["on_target"]], sum(weights.values())
+    assert len(kept) > 40_000 and set(kept.groupby("mix_slot").size()) == {8}
+    for name, weight in weights.items():
+        done = (kept["source"] == name).cumsum().to_numpy()
+        assert np.abs(done * total - np.arange(1, len(kept) + 1) * weight).max() < 8 * total
 
 
 def test_mix_keeps_every_document(docs, empty):
