@@ -8,10 +8,11 @@ without reading the rest: see :func:`plus` and :func:`minus`.
 
 The vector has two parts. Four 62-bit numbers hashed from the whole
 paragraph tell multisets apart. The other lanes are small: each counts the
-paragraph's sentences that have a certain hash bit set. For two documents,
-the lanes' differences are sums of random signs over the sentences that
-only one of them has, and their squares estimate how many those are: see
-:func:`likeness`.
+paragraph's word pairs that have a certain hash bit set. A pair is a word
+and the next one in the paragraph, or none for the last; in scripts without
+spaces each character is a word. For two documents, the lanes' differences
+are sums of random signs over the pairs that only one of them has, and their
+squares estimate how many those are: see :func:`with_likeness`.
 
 Everything is a SQL expression over columns.
 """
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from fareflow.llm.common import id_and_text, staged
 
 EQUALITY_LANES = 4
-# Five counters to a number, 11 bits each with a spare bit above, so that a
+# Three counters to a number, 19 bits each with a spare bit above, so that a
 # carry or borrow never reaches the next counter.
-LANES_PER_NUMBER, LANE_BITS = 5, 12
+LANES_PER_NUMBER, LANE_BITS = 3, 20
 ONES = sum(1 << LANE_BITS * i for i in range(LANES_PER_NUMBER))
 LANES = ONES * ((1 << (LANE_BITS - 1)) - 1)
 WIDE = (1 << 62) - 1
@@ -35,29 +36,45 @@ _PACKED = _HASHES * LANE_BITS
 _MASKS = [WIDE] * (EQUALITY_LANES + 1) + [LANES] * _PACKED
 _SPARE = [WIDE + 1] * (EQUALITY_LANES + 1) + [ONES << (LANE_BITS - 1)] * _PACKED
 
+# Hash bits are first added up for 15 pairs at a time, in fields of 4 bits.
+_FIELD, _GROUP = 4, 15
+_FIELDS = sum(1 << _FIELD * i for i in range(LANES_PER_NUMBER * LANE_BITS // _FIELD))
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese characters.
+_UNSPACED = (r"[\\x{E00}-\\x{EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{2E80}-\\x{A4CF}"
+             r"\\x{F900}-\\x{FAFF}\\x{20000}-\\x{3FFFF}]")
+
 
 def _longs(values: list[int]) -> str:
     return "array(" + ", ".join(f"{v}L" for v in values) + ")"
 
 
+def _bound(value: str, name: str, body: str) -> str:
+    """``body`` with ``value`` computed once under a name, as the only element of an array."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _bit_counts(hashes: str) -> str:
+    """For each of the bits that lanes use, how many of the hashes have it set."""
+    lanes = ", ".join(f"aggregate(fs, 0L, (sum, x) -> (sum + (shiftright(x, {shift}) & {ONES * _GROUP}L)) & {LANES}L)"
+                      for shift in range(0, LANE_BITS, _FIELD))
+    sums = ", ".join(_bound(f"transform(groups, g -> aggregate(g, 0L, (sum, h) -> sum + (shiftright(h, {shift}) & {_FIELDS}L)))",
+                            "fs", f"array({lanes})") for shift in range(_FIELD))
+    groups = f"transform(sequence(0, size({hashes}) div {_GROUP}), i -> slice({hashes}, i * {_GROUP} + 1, {_GROUP}))"
+    return _bound(groups, "groups", f"concat({sums})")
+
+
 def vector(text: str) -> Column:
     """The fingerprint vector (``array<long>``) of the text column named ``text``.
 
     A null or empty text has no paragraphs: all numbers are zero.
     """
     paragraphs = rf"filter(split(coalesce({text}, ''), '\n'), p -> p != '')"
-    sentences = rf"filter(split(coalesce({text}, ''), '[.!?\n]\\s*'), p -> p != '')"
     equality = ", ".join(f"aggregate(ps, 0L, (sum, p) -> (sum + (xxhash64({i}, p) & {WIDE}L)) & {WIDE}L)" for i in range(EQUALITY_LANES))
-    counts = ", ".join(
-        f"aggregate(h{i}, 0L, (sum, h) -> (sum + (shiftright(h, {shift}) & {ONES}L)) & {LANES}L)"
-        for i in range(_HASHES) for shift in range(LANE_BITS)
-    )
-    # Each list is computed once: it is bound to a name as the only element of an array.
-    inner = f"array(cast(size(ss) as bigint), {counts})"
-    for i in reversed(range(_HASHES)):
-        inner = f"transform(array(transform(ss, p -> xxhash64({100 + i}, p))), h{i} -> {inner})[0]"
-    return F.expr(
-        f"concat(transform(array({paragraphs}), ps -> array({equality}))[0], transform(array({sentences}), ss -> {inner})[0])")
+    spaced = rf"split(regexp_replace(coalesce({text}, ''), '{_UNSPACED}', ' $0 '), '\n')"
+    pairs = _bound(r"array_remove(split(p, '\\s+'), '')", "ws", "zip_with(ws, slice(ws, 2, size(ws)), (a, b) -> xxhash64(100, a, b))")
+    counts = _bound("transform(h0, h -> xxhash64(101, h))", "h1", f"concat(array(cast(size(h0) as bigint)), {_bit_counts('h0')}, {_bit_counts('h1')})")
+    return F.expr(f"concat({_bound(paragraphs, 'ps', f'array({equality})')}, "
+                  f"{_bound(f'flatten(transform({spaced}, p -> {pairs}))', 'h0', counts)})")
 
 
 def plus(a: str, b: str) -> Column:
@@ -76,7 +93,7 @@ def as_text(v: str) -> Column:
 
 
 def _square(v: str) -> str:
-    """Estimated sum of squared multiplicities of a vector's sentences."""
+    """Estimated sum of squared multiplicities of a vector's word pairs."""
     n, counts = f"{v}[{EQUALITY_LANES}]", f"slice({v}, {EQUALITY_LANES + 2}, {_PACKED})"
     span = 1 << LANE_BITS
     lanes = [f"(pmod(2 * (shiftright(x, {LANE_BITS * i}) & {span // 2 - 1}) - {n} + {span // 2}, {span}) - {span // 2})"
@@ -86,7 +103,7 @@ def _square(v: str) -> str:
 
 
 def with_likeness(df: DataFrame, name: str, a: str, b: str) -> DataFrame:
-    """``df`` with a column ``name``: the estimated share of sentences that
+    """``df`` with a column ``name``: the estimated share of word pairs that
     the vectors ``a`` and ``b`` have in common, 0 to 1; 1 for equal vectors."""
     df = df.withColumn("_apart", minus(a, b))
     apart = _square("_apart")

@@ -135,6 +135,16 @@ def test_fingerprints_before_and_after_an_edit(docs, empty):
     assert multiset_hash.edit_sensitivity(empty).count() == 0
 
 
+def test_likeness_sees_the_unchanged_half_of_texts_without_sentences(spark):
+    # Made-up texts: spaced words, and Chinese characters in a row, both without any sentence or line end.
+    pick = random.Random(5)
+    spaced = [" ".join(f"w{pick.randrange(5000)}" for _ in range(400)) for _ in range(2)]
+    unspaced = ["".join(chr(0x4E00 + pick.randrange(5000)) for _ in range(n)) for n in (400, 40_000)]
+    table = spark.createDataFrame(list(enumerate(spaced + unspaced)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in multiset_hash.edit_sensitivity(table).collect()}
+    assert all(0.3 < got[i]["near_edited"] < 0.7 and got[i]["near_next"] < 0.3 for i in (0, 2))
+
+
 def test_vectors_add_and_subtract(spark):
     lines = [f"Line {i}. It says {i * i}!" for i in range(3000)]
     row = [("\n".join(lines), "\n".join(reversed(lines[:1000])), "\n".join(lines[1000:]))]
