@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import (decontaminate, html_wrappers, language, mixing, multiset_hash, simhash, suffix_runs, token_files,
-                          toxicity, word_paths)
+from fareflow.llm import (decontaminate, html_wrappers, infilling, language, mixing, multiset_hash, personal_data, simhash,
+                          suffix_runs, token_files, toxicity, vector_codes, word_paths)
 from fareflow.llm.common import read_documents
 from fareflow.session import scratch_dir
 from fareflow.sources.tables import table_path
@@ -85,3 +85,34 @@ def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once repeated sequences of 35 words are removed, as lengths and a digest."""
     found = word_paths.remove_repeated_words(read_documents(spark, data_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how many of each kind, and where."""
+    found = personal_data.personal_data(read_documents(spark, data_dir))
+    kinds = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+    base = F.filter("spans", lambda s: s["kind"] < personal_data.KINDS.index("term"))
+
+    def places(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])))
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", *[number(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
+        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, and how far it is from the original."""
+    return vector_codes.compress(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as an example for filling in the middle: its parts, and digests of the example and of the text restored from it."""
+    made = infilling.fill_in_middle(read_documents(spark, data_dir))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infilling.restored().cast("binary"), 256).alias("restored_sha256"))
