@@ -4,7 +4,8 @@ A text's terms are its words and their beginnings, hashed into buckets and
 counted once per text. Besides a weight for each term, the machine learns a
 short vector for each, and the products of the vectors are weights for
 pairs: an insult beside the mention of a group can score higher than both
-apart. Only buckets that differ between the classes take part.
+apart. All terms in at least ``LEAST_TEXTS`` texts of the sample take part, also those
+that tell the classes apart only beside another one.
 
 It is fitted on a bounded sample of the labelled texts, ``SAMPLE_TEXTS`` of
 each class on average; only the bucket numbers of that sample reach the
@@ -24,8 +25,14 @@ from pyspark.sql import functions as F
 from fareflow.llm.common import Substrings, Words, id_and_text, steps
 
 BUCKETS = 1 << 20
-TERMS = 1024
+# Terms in fewer texts of the sample tell nothing.
+LEAST_TEXTS = 3
 FACTORS = 4
+# A term is as loud as can be from this many standard deviations between the classes.
+LOUD = 10
+SOFTEST = 0.1
+BATCH_TEXTS = 256
+RATE, DECAY = 0.2, 1e-4
 SAMPLE_TEXTS = 4000
 BEGINNINGS = (5, 6, 7)
 THRESHOLD = 0.3
@@ -46,6 +53,17 @@ def text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return pairs // BUCKETS, pairs % BUCKETS
 
 
+class Batch:
+    """The terms of some texts, ready to add up by text and by term."""
+
+    def __init__(self, terms: list[np.ndarray]):
+        text, self.term = np.repeat(np.arange(len(terms)), [len(t) for t in terms]), np.concatenate(terms)
+        self.texts, self.text_starts = np.unique(text, return_index=True)
+        order = np.argsort(self.term, kind="stable")
+        self.text_by_term = text[order]
+        self.terms, self.term_starts = np.unique(self.term[order], return_index=True)
+
+
 @dataclass
 class ToxicityModel:
     """``place`` maps a bucket to its row of weights, or to -1."""
@@ -56,37 +74,55 @@ class ToxicityModel:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, rounds: int = 300) -> ToxicityModel:
-        """Learn from each text's buckets, its label and how many texts it stands for."""
+    def fit(cls, texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, epochs: int = 40) -> ToxicityModel:
+        """Learn from each text's buckets, its label and how many texts it stands for.
+
+        A term that differs between the classes speaks with full voice. The
+        many others speak softly, which is enough to be heard in pairs and
+        keeps chance from adding up over rare terms.
+        """
         place = np.full(BUCKETS, -1, np.int32)
         if not toxic.any() or toxic.all():
             return cls(place, 6.0 if len(toxic) and toxic.all() else -6.0, np.zeros(0), np.zeros((0, FACTORS)))
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
         buckets = np.concatenate(texts)
-        inside = np.bincount(buckets[toxic[owner]], minlength=BUCKETS)
-        outside = np.bincount(buckets[~toxic[owner]], minlength=BUCKETS)
-        share_in, share_out = (inside + 0.5) / (toxic.sum() + 1), (outside + 0.5) / ((~toxic).sum() + 1)
-        gain = np.where(inside + outside > 2, np.abs(share_in - share_out) * np.abs(np.log(share_in / share_out)), 0)
-        chosen = np.argsort(-gain, kind="stable")[:TERMS]
-        place[chosen] = np.arange(TERMS)
-        x = np.zeros((len(texts), TERMS), np.float32)
-        on = place[buckets] >= 0
-        x[owner[on], place[buckets[on]]] = 1
-        bias, w = np.zeros(1), np.zeros(TERMS)
-        v = np.random.default_rng(2).normal(0, 0.01, (TERMS, FACTORS))
-        share = importance / importance.sum()
-        values, moments = [bias, w, v], [[np.zeros_like(p), np.zeros_like(p)] for p in (bias, w, v)]
-        for step in range(1, rounds + 1):
-            sums = x @ v.astype(np.float32)
-            score = bias + x @ w.astype(np.float32) + 0.5 * ((sums**2).sum(axis=1) - x @ (v**2).sum(axis=1).astype(np.float32))
-            error = (share * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic)).astype(np.float32)
-            at_terms = error @ x
-            slopes = [error.sum(keepdims=True), at_terms + 1e-5 * w, x.T @ (error[:, None] * sums) - v * at_terms[:, None] + 1e-4 * v]
-            for p, slope, m in zip(values, slopes, moments):  # Adam
-                m[0] += 0.1 * (slope - m[0])
-                m[1] += 0.01 * (slope**2 - m[1])
-                p -= 0.05 * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-        return cls(place, float(bias[0]), w, v)
+        seen = np.bincount(buckets, minlength=BUCKETS)
+        inside = np.bincount(np.concatenate([t for t, bad in zip(texts, toxic) if bad]), minlength=BUCKETS)
+        chosen = np.flatnonzero(seen >= LEAST_TEXTS)
+        place[chosen] = np.arange(len(chosen))
+        n, bad = len(texts), int(toxic.sum())
+        share = (seen[chosen] + 1) / (n + 2)
+        apart = np.abs((inside[chosen] + 0.5) / (bad + 1) - ((seen - inside)[chosen] + 0.5) / (n - bad + 1))
+        deviations = apart / np.sqrt(share * (1 - share) * (1 / bad + 1 / (n - bad)))
+        voice = np.clip((deviations / LOUD) ** 2, SOFTEST, 1).astype(np.float32)[:, None]
+
+        pick = np.random.default_rng(2)
+        values = pick.normal(0, 0.05, (len(chosen), 1 + FACTORS)).astype(np.float32)  # own weight, then factors
+        values[:, 0] = 0
+        moved, bias, bias_moved = np.full_like(values, 1e-6), 0.0, 1e-6
+        order = pick.permutation(n)
+        rows = [order[i:i + BATCH_TEXTS] for i in range(0, n, BATCH_TEXTS)]
+        batches = [Batch([place[texts[i]][place[texts[i]] >= 0] for i in ids]) for ids in rows]
+        weight = importance / importance.mean()
+        for _ in range(epochs):
+            for ids, batch in zip(rows, batches):
+                sums, squares = np.zeros((len(ids), 1 + FACTORS), np.float32), np.zeros(len(ids), np.float32)
+                if len(batch.term):
+                    heard = (values * voice)[batch.term]
+                    sums[batch.texts] = np.add.reduceat(heard, batch.text_starts)
+                    squares[batch.texts] = np.add.reduceat((heard[:, 1:] ** 2).sum(axis=1), batch.text_starts)
+                score = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)
+                error = (weight[ids] * (_probability(score) - toxic[ids]) / len(ids)).astype(np.float32)
+                bias_moved += error.sum() ** 2
+                bias -= RATE * error.sum() / np.sqrt(bias_moved)
+                if len(batch.term):
+                    by_text = error[:, None] * np.hstack((np.ones((len(ids), 1), np.float32), sums[:, 1:]))
+                    slope, on = np.add.reduceat(by_text[batch.text_by_term], batch.term_starts), batch.terms
+                    slope[:, 1:] -= (values * voice)[on, 1:] * slope[:, :1]
+                    slope = slope * voice[on] + DECAY * values[on]
+                    moved[on] += slope**2  # steps shrink with what a value has moved before
+                    values[on] -= RATE * slope / np.sqrt(moved[on])
+        heard = (values * voice).astype(float)
+        return cls(place, float(bias), heard[:, 0], heard[:, 1:])
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of being toxic, for each text."""
@@ -100,7 +136,11 @@ class ToxicityModel:
         score = self.bias + summed(self.weights[term])
         for f in self.factors.T:
             score += 0.5 * (summed(f[term]) ** 2 - summed(f[term] ** 2))
-        return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+        return _probability(score)
+
+
+def _probability(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_TEXTS) -> ToxicityModel:

@@ -257,6 +257,18 @@ def test_toxicity_of_words_and_pairs(spark, docs, empty):
     assert toxicity.score(docs, toxicity.train(empty, empty.withColumn("toxic", F.lit(1)))).where("predicted = 1").count() == 0
 
 
+def test_toxicity_of_words_that_matter_only_together(spark):
+    # Made-up labels: toxic are texts with both words or neither, so that neither word tells anything by itself.
+    pick, rows = random.Random(5), []
+    for i in range(2400):
+        words = pick.choices([f"plain{k}" for k in range(50)], k=20) + pick.choices([f"rare{k}" for k in range(5000)], k=10)
+        one, other = pick.random() < 0.5, pick.random() < 0.5
+        rows.append((i, " ".join(words + ["crimson"] * one + ["foxglove"] * other), int(one == other)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(table.where("doc_id >= 1600"), toxicity.train(table, table.where("doc_id < 1600"))).join(table, "doc_id")
+    assert found.where("predicted = toxic").count() >= 0.97 * found.count()
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=x>Menu</a></nav>
 <div class="post"><h2>On {0}</h2><p>First   of <b>two</b> &amp; {0}<p>Second.<div class="ad-box">Buy</div>{1}</div>
 <div id="comments"><p>I disagree</p></div><form>Name</form><footer>End</footer>"""
