@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators import graph, quality
+from fareflow.operators.prepare import DEFAULT_YEAR, rejected_trips
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
-from fareflow.operators.prepare import rejected_trips
-from fareflow.plans import analytics, feed, fleet, jobs, learning, reports
-from fareflow.session import scratch_dir
+from fareflow.plans import analytics, demand, feed, fleet, jobs, learning, publishing, reports, shifts
+from fareflow.session import checkpoint_root, scratch_dir
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
-from fareflow.sources.enriched import read_enriched, write_enriched
-from fareflow.sources.tables import RAW_LINES_TABLE, RUN_LOG_TABLE, load_trips, load_zones, read_lines_table, table_path
+from fareflow.sources.enriched import write_enriched
+from fareflow.sources.tables import (METER_TABLE, RAW_LINES_TABLE, RUN_LOG_TABLE, TRIP_TABLE, ZONE_TABLE, load_trips, load_zones,
+                                     read_lines_table, table_path)
+from fareflow.streaming.rides import first_messages, whole_rides
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -102,13 +104,21 @@ avg_hourly_revenue = _report_query("avg_hourly_revenue")
 nightlife_vs_overall_dropoffs = _report_query("nightlife_vs_overall_dropoffs")
 
 
-def prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_trips(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Clean and enrich the trips of ``data_dir`` and write the enriched
-    table once, partitioned by pickup month, under the session's shared
-    checkpoint folder; returns the table as stored."""
-    path = scratch_dir(spark, "enriched")
-    write_enriched(prepared(spark, data_dir), path)
-    return read_enriched(spark, path)
+    table once, partitioned by pickup month; returns the table as stored.
+
+    It is kept in ``table_dir``, where a finished table of the same files is
+    used again. Without ``table_dir``, the folder lies under the session's
+    shared checkpoint folder and is named by the state of the input files, so
+    a later call writes a new table only if a file has changed.
+    """
+    if table_dir is None:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+            [table_path(data_dir, TRIP_TABLE), table_path(data_dir, ZONE_TABLE)])
+        state = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        table_dir = f"{checkpoint_root(spark)}/fareflow-enriched-{state.lower()}"
+    return jobs.staged_for_run(spark, load_trips(spark, data_dir), load_zones(spark, data_dir), table_dir, DEFAULT_YEAR, resuming=True)
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +183,9 @@ hourly_trip_volume_by_zone_and_weekday = _analysis_query(
 zone_fleet_balance = _analysis_query(fleet.zone_fleet_balance, "zone_fleet_balance")
 trips_underway_by_hour = _analysis_query(fleet.trips_underway_by_hour, "trips_underway_by_hour")
 shared_ride_savings = _analysis_query(fleet.shared_ride_savings, "shared_ride_savings")
+fewest_taxis_needed = _analysis_query(fleet.fewest_taxis_needed, "fewest_taxis_needed")
+demand_change_points = _analysis_query(demand.demand_change_points, "demand_change_points")
+publishable_trip_counts = _analysis_query(publishing.publishable_trip_counts, "publishable_trip_counts")
 trip_anomalies = _analysis_query(quality.trip_anomalies, "trip_anomalies")
 tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
 trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
@@ -223,3 +236,13 @@ def refresh_daily_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = spark.read.parquet(table_path(data_dir, feed.FEED_TABLE))
     feed.follow_feed(messages, load_zones(spark, data_dir), trips, totals)
     return feed.read_totals(spark, totals)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue of each pickup month as reported after each delivery of the feed."""
+    return feed.revenue_restatements(spark.read.parquet(table_path(data_dir, feed.FEED_TABLE)))
+
+
+def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working shifts of the taxis whose meters send start and end messages."""
+    return shifts.taxi_shifts(whole_rides(first_messages(spark.read.parquet(table_path(data_dir, METER_TABLE)))))

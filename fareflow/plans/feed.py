@@ -13,7 +13,7 @@ proportional to the delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,3 +214,50 @@ def follow_feed(feed: DataFrame, zones: DataFrame, trips_path: str, totals_path:
         merge_delivery(feed.where(F.col("delivery_no") == delivery), zones, trips_path, delivery, broadcast=broadcast)
         if totals_path:
             refresh_totals(feed.sparkSession, trips_path, totals_path)
+
+
+def revenue_restatements(messages: DataFrame, years: tuple[int, ...] = FEED_YEARS) -> DataFrame:
+    """Trips and revenue of each pickup month as reported after each delivery.
+
+    The trip table as it stood after a delivery is not built again. Each trip's
+    current message changes with few deliveries; such a change adds the trip to
+    a month, takes it out of one, or both, and the changes of a month add up to
+    its totals. So the messages are read once, whatever the number of
+    deliveries. A month without trips after a delivery has no row for it.
+    """
+    version = F.struct(
+        "revision", "message_id", usable(years).alias("counts"), F.trunc("pickup_ts", "month").alias("pickup_month"),
+        F.col("total_amount").cast(MONEY).alias("total"))
+    by_delivery = messages.groupBy("trip_id", "delivery_no").agg(F.max(version).alias("newest"))
+    so_far = Window.partitionBy("trip_id").orderBy("delivery_no")
+    current = by_delivery.withColumn("now", F.max("newest").over(so_far)).withColumn("before", F.lag("now").over(so_far))
+    changed = current.where("before IS NULL OR now.message_id != before.message_id")
+    changes = changed.select("delivery_no", F.inline(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("now").alias("trip")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("trip")))))
+    steps = changes.where("trip.counts").groupBy("trip.pickup_month", "delivery_no").agg(
+        F.sum("sign").alias("trips"), F.sum(F.col("sign") * F.col("trip.total")).alias("total"),
+        F.sum(F.when(F.col("trip.total").isNotNull(), F.col("sign"))).alias("totalled"))
+
+    # From here on, there is at most a row per month and delivery.
+    deliveries = F.array(*[F.lit(d) for d in sorted(r[0] for r in messages.select("delivery_no").distinct().collect())]).cast("array<int>")
+    order = Window.partitionBy("pickup_month").orderBy("delivery_no")
+    totals = steps.select(
+        "pickup_month", F.col("delivery_no").alias("since"), F.lead("delivery_no").over(order).alias("until"),
+        *[F.sum(c).over(order).alias(c) for c in ("trips", "total", "totalled")])
+    standing = F.filter(deliveries, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return totals.where("trips > 0").select(
+        "pickup_month", F.explode(standing).alias("delivery_no"), F.col("trips").alias("trip_count"),
+        F.when(F.col("totalled") > 0, F.col("total").cast("double")).alias("total_sum"))
+
+
+# Reference SQL: the trip table built anew for each delivery.
+REVENUE_RESTATEMENTS_SQL = """
+WITH deliveries AS (SELECT DISTINCT delivery_no FROM trip_feed),
+newest AS (
+  SELECT d.delivery_no AS as_of, m.* FROM deliveries d JOIN trip_feed m ON m.delivery_no <= d.delivery_no
+  QUALIFY row_number() OVER (PARTITION BY d.delivery_no, m.trip_id ORDER BY m.revision DESC, m.message_id DESC) = 1)
+SELECT CAST(date_trunc('month', pickup_ts) AS DATE) AS pickup_month, as_of AS delivery_no, count(*) AS trip_count, sum(total_amount) AS total_sum
+FROM newest
+WHERE NOT voided AND year(pickup_ts) IN (2017, 2018) AND year(dropoff_ts) IN (2017, 2018)
+GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Where the taxis are and how full: balance per zone, trips under way at the
-same time, and trips that two parties could share.
+same time, trips that two parties could share, and the smallest fleet that
+could drive them all.
 
 Trips are counted per hour or per second before anything is ordered, so the
 windows below run over at most one row per second of the year and group,
@@ -8,15 +9,20 @@ however many trips there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.functions.calendar import duration_seconds, hour_start
+from fareflow.functions.calendar import duration_seconds, hour_start, pickup_date, seconds_of_day
 from fareflow.operators.prepare import over_prepared_sql
 from fareflow.schema import TRIP_COLUMNS
 
 # Parties that leave at most this many seconds apart can share a taxi.
 SHARING_SECONDS = 300
+# A free taxi can start anywhere this many seconds after its last drop-off.
+TRANSFER_SECONDS = 1800
 
 
 def zone_fleet_balance(t: DataFrame) -> DataFrame:
@@ -135,3 +141,75 @@ SELECT pu_location_id, do_location_id, CAST(sum(n) AS BIGINT) AS trip_count, CAS
 FROM (SELECT pu_location_id, do_location_id, run, count(*) AS n FROM runs GROUP BY ALL)
 GROUP BY pu_location_id, do_location_id
 """)
+
+
+def fewest_taxis_needed(t: DataFrame, transfer: int = TRANSFER_SECONDS) -> DataFrame:
+    """The smallest number of taxis that could drive all trips of each pickup
+    date, each date planned by itself.
+
+    After a drop-off, a taxi can take any trip that starts in the same zone,
+    and from ``transfer`` seconds on one in any zone. Exact copies of a trip
+    count once; trips that end at or before their pickup are left out.
+
+    It is best to give a trip the taxi with the fewest other uses: one that
+    became free in the same zone last, or else one that can go anywhere. The
+    first kind never crosses zones, so each zone of a date is settled by
+    itself, from counts per second. What remains are trips that need a taxi
+    from elsewhere and taxis free to go elsewhere; the most trips that were
+    ever ahead of such taxis is the fleet. So a date and zone take at most
+    172,800 counts, however many trips there are.
+    """
+    trips = t.where(duration_seconds() > 0).select(*TRIP_COLUMNS).distinct()
+    start = seconds_of_day("pickup_ts").cast("long")
+    ends = F.array(
+        F.struct(F.col("pu_location_id").alias("zone"), start.alias("second"), F.lit(1).alias("leaves")),
+        F.struct(F.col("do_location_id").alias("zone"), (start + duration_seconds()).alias("second"), F.lit(0).alias("leaves")))
+    counts = (
+        trips.select(pickup_date().alias("day"), F.inline(ends)).where("second < 86400")
+        .groupBy("day", "zone", "second").agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals")))
+    in_order = counts.repartition("day", "zone").sortWithinPartitions("day", "zone", "second")
+    left = in_order.mapInArrow(_beyond_the_zone(transfer), "day date, second long, trips long, missing long")
+    seconds = left.groupBy("day", "second").agg(F.sum("trips").alias("trips"), F.sum("missing").alias("missing"))
+    so_far = F.sum("missing").over(Window.partitionBy("day").orderBy("second"))
+    return seconds.withColumn("taxis", so_far).groupBy(F.col("day").alias("pickup_date")).agg(
+        F.sum("trips").alias("trip_count"), F.max("taxis").alias("taxi_count"))
+
+
+def _beyond_the_zone(transfer: int):
+    """For counts in order of date, zone and second: how many trips start at a
+    second without a taxi from their own zone (``missing``), less the taxis
+    that become free to go anywhere at that second."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, free = None, []  # free: [second, taxis] that arrived in the zone, latest last
+        for batch in batches:
+            days, seconds, trips, missing = [], [], [], []
+
+            def add(day, second, started, lacking):
+                days.append(day)
+                seconds.append(second)
+                trips.append(started)
+                missing.append(lacking)
+
+            for day, zone, second, departures, arrivals in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != (day, zone):
+                    group, free = (day, zone), []
+                # Every arrival may go anywhere later, unless the zone needs it first.
+                if arrivals:
+                    add(day, second + transfer, 0, -arrivals)
+                    free.append([second, arrivals])
+                lacking = departures
+                while zone is not None and lacking and free and second - free[-1][0] < transfer:
+                    used = min(lacking, free[-1][1])
+                    add(day, free[-1][0] + transfer, 0, used)
+                    lacking -= used
+                    free[-1][1] -= used
+                    if not free[-1][1]:
+                        free.pop()
+                if departures:
+                    add(day, second, departures, lacking)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(days, pa.date32()), *(pa.array(c, pa.int64()) for c in (seconds, trips, missing))],
+                ["day", "second", "trips", "missing"])
+
+    return run

@@ -63,15 +63,25 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed(csv_reader(spark, ZONE_FIELDS).csv(path), ZONE_FIELDS)
 
 
+def in_one_part(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, worked out in parallel and then merged in their order.
+
+    ``coalesce(1)`` would run the last aggregation and sort in the one task too.
+    """
+    place = "_place"
+    rows = df.withColumn(place, F.monotonically_increasing_id())
+    return rows.repartition(1).sortWithinPartitions(place).drop(place)
+
+
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write a report as headered CSV parts.
 
     An existing folder is an error unless ``mode`` says otherwise. With
-    ``single_file`` the report is merged into one part without a shuffle
-    (for reports bounded by a fixed key space); a sorted report keeps its
-    order either way, since parts are numbered in sort order.
+    ``single_file`` the finished rows are merged into one part (for reports
+    bounded by a fixed key space). A sorted report keeps its order either way,
+    since parts are numbered in sort order.
     """
-    out = df.coalesce(1) if single_file else df
+    out = in_one_part(df) if single_file else df
     (
         out.write.mode(mode)
         .option("header", "true")

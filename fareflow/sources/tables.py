@@ -17,6 +17,7 @@ TRIP_TABLE = "trip_records"
 ZONE_TABLE = "taxi_zones"
 RAW_LINES_TABLE = "raw_csv_lines"
 RUN_LOG_TABLE = "run_logs"
+METER_TABLE = "meter_messages"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -65,3 +65,18 @@ def test_corrections_move_and_withdraw_trips(spark, workdir, sf0001):
     for delivery in (3, 2, 1):
         feed.merge_delivery(messages.where(F.col("delivery_no") == delivery), zones, f"{workdir}/reverse", delivery)
     assert_same_rows(feed.read_trips(spark, f"{workdir}/reverse").collect(), trips.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restatements_match_the_table_built_anew(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    found = feed.revenue_restatements(spark.read.parquet(f"{data_dir}/trip_feed.parquet"))
+    expected = duck_views(data_dir, ["trip_feed"]).execute(feed.REVENUE_RESTATEMENTS_SQL)
+    assert found.columns == [d[0] for d in expected.description]
+    assert_same_rows(found.collect(), expected.fetchall())
+
+
+def test_restatements_by_hand(spark):
+    found = feed.revenue_restatements(made_up_feed(spark)).collect()
+    assert sorted((str(r.pickup_month), r.delivery_no, r.trip_count, r.total_sum) for r in found) == [
+        ("2017-01-01", 1, 3, 12.0), ("2017-01-01", 2, 1, 7.0), ("2017-01-01", 3, 1, 7.0), ("2017-02-01", 2, 1, 5.5), ("2017-02-01", 3, 1, 5.5)]

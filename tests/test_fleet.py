@@ -1,8 +1,9 @@
-"""Zone balance, trips under way and shared rides: against SQL and by hand."""
+"""Zone balance, trips under way, shared rides and fleet size: against SQL, by hand and by search."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -58,3 +59,53 @@ def test_balance_since_midnight_by_hand(spark):
 def test_shared_rides_by_hand(spark, minutes, saved):
     trips = made_up_trips(spark, [(m, m + 9) for m in minutes])
     assert tuple(fleet.shared_ride_savings(trips.union(trips)).first()) == (1, 2, len(minutes), saved)
+
+
+def fewest_by_matching(trips) -> int:
+    """Trips less the most that can follow another one, found by augmenting paths."""
+    def follows(a, b):
+        return b[0] >= a[1] and b[2] == a[3] is not None or b[0] >= a[1] + 30
+
+    taken = {}
+
+    def place(a, seen) -> bool:
+        for b in range(len(trips)):
+            if b not in seen and follows(trips[a], trips[b]):
+                seen.add(b)
+                if b not in taken or place(taken[b], seen):
+                    taken[b] = a
+                    return True
+        return False
+
+    return len(trips) - sum(place(a, set()) for a in range(len(trips)))
+
+
+def test_fewest_taxis_equal_the_best_matching(spark):
+    pick = random.Random(6)
+    days, parts = {}, []
+    for day in range(40):
+        made = [(a := pick.randrange(1380, 1440) if pick.random() < 0.1 else pick.randrange(0, 50 + 6 * day), a + pick.randrange(1, 40),
+                 pick.choice([1, 2, 3, None]), pick.choice([1, 2, 3, None])) for _ in range(pick.randrange(1, 26))]
+        days[dt.date(2017, 3, 1) + dt.timedelta(days=day)] = (len(set(made)), fewest_by_matching(sorted(set(made), key=str)))
+        parts += [(dt.datetime(2017, 3, 1) + dt.timedelta(days=day, minutes=a), dt.datetime(2017, 3, 1) + dt.timedelta(days=day, minutes=b), p, q)
+                  for a, b, p, q in made]
+    df = spark.createDataFrame(parts, "pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pu_location_id int, do_location_id int")
+    trips = df.selectExpr("*", *[f"CAST(NULL AS double) AS {c}" for c in TRIP_COLUMNS if c not in df.columns])
+    found = {r["pickup_date"]: (r["trip_count"], r["taxi_count"]) for r in fleet.fewest_taxis_needed(trips.union(trips)).collect()}
+    assert found == days
+
+
+@pytest.mark.parametrize("times, zones, taxis", [
+    ([(480, 500), (529, 540)], (2, 2), 1), ([(480, 500), (529, 540)], (2, 3), 2), ([(480, 500), (530, 540)], (2, 3), 1),
+    ([(480, 480)], (1, 1), None)])
+def test_fewest_taxis_by_hand(spark, times, zones, taxis):
+    found = fleet.fewest_taxis_needed(made_up_trips(spark, times, zones)).first()
+    assert (found and found["taxi_count"]) == taxis
+
+
+def test_no_more_trips_under_way_than_taxis(spark, sf0001):
+    trips = prepare_trips(load_trips(spark, sf0001), load_zones(spark, sf0001))
+    fewest = {r["pickup_date"]: r["taxi_count"] for r in fleet.fewest_taxis_needed(trips).collect()}
+    once = trips.distinct().where("to_date(pickup_ts) = to_date(dropoff_ts)")
+    for r in fleet.trips_underway_by_hour(once).collect():
+        assert r["peak_trips"] <= fewest[r["hour_start"].date()]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows
 from fareflow.schema import TRIP_FIELDS, ZONE_FIELDS
@@ -123,3 +125,17 @@ def test_csv_files_round_trip(spark, lines, workdir):
     zones_dir = f"{workdir}/zones"
     write_report(zones, zones_dir, single_file=True)
     assert_same_rows(read_zone_csv(spark, zones_dir).collect(), zones.collect())
+
+
+def test_single_file_keeps_the_order_of_rows_worked_out_in_parallel(spark, workdir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        groups = spark.range(5000).groupBy((F.col("id") % 700).alias("k")).count().withColumn("task", F.spark_partition_id())
+        write_report(groups.orderBy(F.col("k").desc()), f"{workdir}/r", single_file=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    [part] = [n for n in os.listdir(f"{workdir}/r") if n.startswith("part-")]
+    with open(f"{workdir}/r/{part}") as lines:
+        rows = [line.split(",") for line in lines.read().split()[1:]]
+    assert [int(r[0]) for r in rows] == list(range(699, -1, -1))
+    assert len({r[2] for r in rows}) > 1  # groups were formed in several tasks

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows, duck_views
 from fareflow.operators.prepare import prepare_trips
-from fareflow.plans import jobs, reports
+from fareflow.plans import catalog, jobs, reports
 from fareflow.sources.enriched import read_enriched, write_enriched
 from fareflow.sources.files import read_report
 from fareflow.sources.tables import load_trips, load_zones
@@ -229,3 +230,13 @@ def test_logs_of_several_runs_are_read_together(spark, workdir):
     assert {r["run"] for r in jobs.summarize_runs(lines).collect()} == {"runs of/a", "runs of/b"}
     times = {r["report"]: tuple(r)[1:] for r in jobs.report_times_across_runs(lines).collect()}
     assert times == {"avg_tip": (2, 4.0, 2.0, 5.0, "runs of/a"), "Avg_tip": (1, 1e-9, 1e-9, 1e-9, "runs of/b")}
+
+
+def test_prepared_table_is_written_once(spark, sf0001, workdir):
+    shutil.copytree(sf0001, f"{workdir}/data")
+    first = catalog.prepare_trips(spark, f"{workdir}/data")
+    assert set(catalog.prepare_trips(spark, f"{workdir}/data").inputFiles()) == set(first.inputFiles())
+    os.utime(f"{workdir}/data/trip_records.parquet", (1, 1))
+    assert not set(catalog.prepare_trips(spark, f"{workdir}/data").inputFiles()) & set(first.inputFiles())
+    named = [catalog.prepare_trips(spark, sf0001, f"{workdir}/table").inputFiles() for _ in range(2)]
+    assert set(named[0]) == set(named[1]) and all(f"{workdir}/table" in f for f in named[0])
