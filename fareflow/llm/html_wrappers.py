@@ -7,8 +7,10 @@ optional, and neighbours of the same kind become one repeated group. No
 alternatives are kept, so the result is a regular expression without
 unions, the host's wrapper, with a slot wherever pages carry text. The
 wrapper knows how much text all pages together have in each group, which
-shows the group that holds the articles. The text of that group, less what
-is marked as a menu, an advert, a comment and the like, is the main text.
+shows the group that holds the articles. It also knows the lines that are the
+same on every page: they belong to the template and fill no slot. The text of
+the articles' group, less those lines and what is marked as a menu, an advert,
+a comment and the like, is the main text.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[(?P<data>.*?)(?:\]\]>|$)|<[!?][^>]*>"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<close>/)?(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var".split())
@@ -46,30 +49,48 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies reply share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# A name marks furniture only if all its words do or just say what part of a page it is.
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons card container content form head header icon icons inner item "
+    "items left links list main panel post posts right row section site stories text title top unit wrap wrapper".split())
+# What readers add is no article, even if it is marked as one.
+READER_WORDS = frozenset("comment comments reply replies disqus".split())
+# Lines that this many different pages of a host all have belong to the template.
+TEMPLATE_PAGES = 10
 WHITE = re.compile(r"\s+")
 
 
 class Group:
     """A group of the wrapper or of one page. ``size`` is the length of the
-    text in it; texts of a page are among the ``parts`` as strings."""
+    text in it; texts of a page are among the ``parts`` as strings.
 
-    __slots__ = ("kind", "size", "parts", "optional", "repeated", "furniture")
+    The outermost group of a wrapper also has the hashes of the lines that all
+    pages share (``shared``; None before any page with text) and of a few of
+    the pages themselves (``pages``), to tell pages from copies of one page.
+    """
+
+    __slots__ = ("kind", "size", "parts", "optional", "repeated", "furniture", "shared", "pages")
 
     def __init__(self, kind: str, furniture: bool = False):
         self.kind, self.furniture = kind, furniture
         self.size, self.parts, self.optional, self.repeated = 0, [], False, False
+        self.shared: set[int] | None = None
+        self.pages: list[int] = []
 
     def groups(self) -> list[Group]:
         return [p for p in self.parts if isinstance(p, Group)]
 
     def packed(self) -> list:
-        return [self.kind, self.size, self.optional, self.repeated, self.furniture, [g.packed() for g in self.groups()]]
+        about = [self.kind, self.size, self.optional, self.repeated, self.furniture, [g.packed() for g in self.groups()]]
+        return about if self.shared is None else [*about, sorted(self.shared), self.pages]
 
     @classmethod
     def unpacked(cls, row: list) -> Group:
         group = cls(row[0], row[4])
         group.size, group.optional, group.repeated = row[1:4]
         group.parts = [cls.unpacked(r) for r in row[5]]
+        if len(row) > 6:
+            group.shared, group.pages = set(row[6]), row[7]
         return group
 
     def pattern(self) -> str:
@@ -79,18 +100,26 @@ class Group:
         return f"(<{self.kind}>{inner}</{self.kind}>){mark}"
 
 
-def _opened(tag: str, attributes: str) -> Group:
+def _marks_furniture(name: str, words: frozenset[str]) -> bool:
+    own = set(re.findall(r"[a-z]+", name))
+    return bool(own & words) and own <= words | PART_WORDS
+
+
+def _opened(tag: str, attributes: str, in_article: bool) -> Group:
     names, furniture, role = [], tag in FURNITURE_TAGS, ""
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id"):
-            names += re.findall(r"[a-z]+", value)
+            names += value.split()
         elif name == "role":
             role = value
-        elif name == "hidden" or value == "true" or "display:none" in value.replace(" ", ""):
+        elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
             furniture = True
-    furniture |= role in FURNITURE_ROLES or (tag not in ("body", "html", *ARTICLES) and not FURNITURE_WORDS.isdisjoint(names))
-    kind = "main" if role == "main" else "article" if role == "article" else ".".join([tag, *names[:1]]) if tag not in ARTICLES else tag
+    # The outermost article is the page's own, whatever else its names say.
+    words = READER_WORDS if tag in ARTICLES and not in_article else FURNITURE_WORDS
+    furniture |= role in FURNITURE_ROLES or (tag not in ("body", "html") and any(_marks_furniture(n, words) for n in names))
+    first = re.findall(r"[a-z]+", " ".join(names))[:1]
+    kind = "main" if role == "main" else "article" if role == "article" else ".".join([tag, *first]) if tag not in ARTICLES else tag
     return Group(kind, furniture)
 
 
@@ -127,8 +156,9 @@ def read_page(source: str | None) -> Group:
                 cut = len(tags) - 1 - tags[::-1].index(tag)
                 if not set(ENDED_BY_SAME[tag].split()) & set(tags[cut:]):
                     del stack[cut:], tags[cut:]
-            group = _opened(tag, token["attrs"])
-            if tag == "header" and not any(t in ARTICLES for t in tags):
+            in_article = any(t in ARTICLES for t in tags)
+            group = _opened(tag, token["attrs"], in_article)
+            if tag == "header" and not in_article:
                 group.furniture = True
             stack[-1].parts.append(group)
             stack.append(group)
@@ -154,9 +184,25 @@ def skeleton(page: Group) -> Group:
     return folded
 
 
+def page_wrapper(source: str | None) -> Group:
+    """The wrapper of a single page."""
+    page = read_page(source)
+    wrapper, lines = skeleton(page), text_lines(page)
+    if lines:
+        wrapper.shared = {_line_hash(line) for line in lines}
+        wrapper.pages = [_line_hash("\n".join(lines))]
+    return wrapper
+
+
+def _line_hash(line: str) -> int:
+    return xxhash.xxh64_intdigest(line)
+
+
 def aligned(a: Group, b: Group) -> Group:
     """The wrapper of everything that ``a`` or ``b`` matches."""
     out = Group(a.kind, a.furniture and b.furniture)
+    out.shared = a.shared & b.shared if a.shared is not None and b.shared is not None else a.shared if b.shared is None else b.shared
+    out.pages = sorted({*a.pages, *b.pages})[:TEMPLATE_PAGES]
     out.size, out.optional, out.repeated = a.size + b.size, a.optional or b.optional, a.repeated or b.repeated
     left, right = [g.kind for g in a.parts], [g.kind for g in b.parts]
     if left == right:
@@ -202,15 +248,8 @@ def main_group(wrapper: Group) -> list[str]:
         path, group = [*path, largest.kind], largest
 
 
-def main_text(source: str | None, path: list[str]) -> str:
-    """Text of the groups at ``path``, a line for each block. A page without
-    such a group has another template: its own groups decide."""
-    page = read_page(source)
-
-    def at(group: Group, rest: list[str]) -> list[Group]:
-        return [group] if not rest else [f for g in group.groups() if g.kind == rest[0] and not g.furniture for f in at(g, rest[1:])]
-
-    found = at(page, path) or at(page, main_group(skeleton(page)))
+def text_lines(*groups: Group) -> list[str]:
+    """The text in some groups, a line for each block, without page furniture."""
     lines: list[str] = []
 
     def collect(group: Group) -> None:
@@ -225,9 +264,32 @@ def main_text(source: str | None, path: list[str]) -> str:
                 collect(part)
         lines.append(line)
 
-    for group in found:
+    for group in groups:
         collect(group)
-    return "\n".join(clean for line in lines if (clean := WHITE.sub(" ", line).strip()))
+    return [clean for line in lines if (clean := WHITE.sub(" ", line).strip())]
+
+
+def template_lines(wrapper: Group) -> list[int]:
+    """Hashes of the lines that belong to the host's template."""
+    return sorted(wrapper.shared or ()) if len(wrapper.pages) >= TEMPLATE_PAGES else []
+
+
+def main_text(source: str | None, path: list[str], template: Collection[int] = ()) -> str:
+    """Text of the groups at ``path``, a line for each block, without the
+    lines of the ``template``. A page without such a group has another
+    template: its own groups decide.
+
+    If a host's pages have most of their text in common, they are versions of
+    one article, and it stays whole.
+    """
+    page = read_page(source)
+
+    def at(group: Group, rest: list[str]) -> list[Group]:
+        return [group] if not rest else [f for g in group.groups() if g.kind == rest[0] and not g.furniture for f in at(g, rest[1:])]
+
+    lines = text_lines(*(at(page, path) or at(page, main_group(skeleton(page)))))
+    own = [line for line in lines if _line_hash(line) not in template] if template else lines
+    return "\n".join(own if 2 * sum(map(len, own)) > sum(map(len, lines)) else lines)
 
 
 def _merge(frames: Iterator[pd.DataFrame], read) -> Iterator[pd.DataFrame]:
@@ -249,7 +311,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     a few small wrappers; these are sorted by host and merged as they arrive."""
     fields = "host string, value string"
     own = pages.select("host", F.col("html").alias("value")).mapInPandas(
-        lambda frames: _merge(frames, lambda source: skeleton(read_page(source))), fields)
+        lambda frames: _merge(frames, page_wrapper), fields)
     return own.repartition("host").sortWithinPartitions("host").mapInPandas(
         lambda frames: _merge(frames, lambda value: Group.unpacked(json.loads(value))), fields)
 
@@ -265,17 +327,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            paths = [json.dumps(main_group(Group.unpacked(json.loads(v)))) for v in frame["value"]]
-            yield pd.DataFrame({"of_host": frame["host"], "path": paths})
+            wrappers = [Group.unpacked(json.loads(v)) for v in frame["value"]]
+            yield pd.DataFrame({"of_host": frame["host"], "place": [json.dumps([main_group(w), template_lines(w)]) for w in wrappers]})
 
-    places = staged(infer_wrappers(rows).mapInPandas(place, "of_host string, path string"), "wrappers")
+    places = staged(infer_wrappers(rows).mapInPandas(place, "of_host string, place string"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(source, json.loads(path)) for source, path in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            texts = [main_text(source, *json.loads(place)) for source, place in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:2])
     # The table of places is small for most collections and then sent to all tasks; Spark checks its size.
-    return rows.join(places, rows["host"] == places["of_host"]).select("page_id", "url", "html", "path").mapInArrow(
+    return rows.join(places, rows["host"] == places["of_host"]).select("page_id", "url", "html", "place").mapInArrow(
         extract, f"{kept}, text string")

@@ -38,13 +38,13 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
     "indic": ("bn", "hi", "mr", "ne", "ur"),
 }
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also number signs such as a half
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def trigrams(text: str) -> np.ndarray | None:
     """Unit vector of the hashed letter trigrams; None without any letter."""
-    if not _LETTER.search(text):
+    if not any(found.group().isalpha() for found in _MAYBE_LETTER.finditer(text)):
         return None
     raw = np.frombuffer(b"  " + text.lower().encode().translate(_LETTERS_ONLY) + b" ", np.uint8).astype(np.uint32)
     codes = ((raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(2654435761)) >> np.uint32(20)
@@ -154,4 +154,4 @@ def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the predicted one; rows in none (``und``) are rejected."""
     found = predict(docs, model).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("_of"), "lang_pred").dropDuplicates(["_of"])
     kept = docs.join(found, docs["doc_id"] == found["_of"])
-    return kept.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns])
+    return kept.select(*[found["lang_pred"].alias("lang") if c == "lang" else docs[c] for c in docs.columns])

@@ -145,7 +145,8 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
         "for_id", F.expr("substring(text, 1, half)").alias("piece"), vector("text").alias("next_vector"))
     edited = rows.join(pieces, rows["doc_id"] == pieces["for_id"]).select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), "next_vector", vector("text").alias("own_vector"),
-        F.expr("concat(substring(text, 1, char_length(text) - char_length(text) div 2), piece)").alias("edited"))
+        F.expr("concat(substring(text, 1, char_length(text) - char_length(text) div 2), "
+               "substring(piece, 1, char_length(text) div 2))").alias("edited"))
     found = edited.withColumn("edited_vector", vector("edited")).withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
     found = with_likeness(found, "near_edited", "own_vector", "edited_vector")
     found = with_likeness(found, "near_next", "own_vector", "next_vector")

@@ -68,8 +68,9 @@ class Encoder:
     def __call__(self, text: str) -> bytes:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        # Lower-casing these two letters depends on their surroundings.
-        if "Σ" in text or "İ" in text or not unicodedata.is_normalized("NFC", text):
+        # Special tokens are known as they are written. Lower-casing the two
+        # letters depends on their surroundings.
+        if "<|" in text or "Σ" in text or "İ" in text or not unicodedata.is_normalized("NFC", text):
             ids = self.words.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes() + self.end
         words = text.lower().replace("\n", " ").split(" ")

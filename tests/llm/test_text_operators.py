@@ -135,6 +135,12 @@ def test_fingerprints_before_and_after_an_edit(docs, empty):
     assert multiset_hash.edit_sensitivity(empty).count() == 0
 
 
+def test_rows_that_share_an_id_are_edited_each_by_its_own_half(spark):
+    rows = spark.createDataFrame([(1, "abcdef"), (1, "xy"), (2, "0123456789")], "doc_id long, text string")
+    edited = {hashlib.sha256(t.encode()).hexdigest() for t in ("abc012", "x0", "01234abcde", "01234xy", "01234abcdef")}
+    assert {r["edited_sha256"] for r in multiset_hash.edit_sensitivity(rows).collect()} <= edited
+
+
 def test_likeness_sees_the_unchanged_half_of_texts_without_sentences(spark):
     # Made-up texts: spaced words, and Chinese characters in a row, both without any sentence or line end.
     pick = random.Random(5)
@@ -172,6 +178,13 @@ def test_token_files_round_trip(spark, docs, empty, workdir):
     assert token_files.read_token_index(spark, f"{workdir}/none").count() == 0
 
 
+def test_special_tokens_are_encoded_as_written():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode = token_files.Encoder(file)
+    for text in ("an <|endoftext|> token", "<|ENDOFTEXT|> is text", "a <|startoftext|>b <| c"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.words.tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_schedule_keeps_within_a_block_of_the_targets():
     weights, n = {"a": 50_000, "b": 30_000, None: 19_990, "None": 7, "tiny": 3}, 200_000
     total = sum(weights.values())
@@ -217,6 +230,23 @@ def test_benchmark_items_are_found_whole_only(spark, empty):
     assert decontaminate.benchmark_leaks(docs, table.limit(0)).count() == decontaminate.benchmark_leaks(empty, table).count() == 0
 
 
+def test_leaks_in_any_script_and_case_and_however_the_benchmark_is_split(spark):
+    # Items and texts made up for the test.
+    items = ["Какой город стоит на двух реках? Старый город Ольмень.", "哪座山最高？是北方的白云山。", "Which lamp burns at noon? The green lamp of Tarn.", "ostrich",
+             " ".join(f"long{i}" for i in range(2000))]
+    apart = " ".join(f"filler{i}" for i in range(1500))
+    texts = ["Вот: КАКОЙ ГОРОД СТОИТ НА ДВУХ РЕКАХ? СТАРЫЙ ГОРОД ОЛЬМЕНЬ. И всё.", "他问：哪座山最高？是北方的白云山。谢谢。",
+             f"Which lamp burns at noon? {apart} The green lamp of Tarn.", "which LAMP burns at noon? the green lamp of tarn", "an ostrich ran", "Ostrich!",
+             "哪座城最老？是南方的城。"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [sorted((*r[:2], *(round(x, 9) for x in r[2:])) for r in decontaminate.benchmark_leaks(docs, table, index_items=n).collect())
+             for n in (50_000, 2, 1)]
+    assert [(d, i) for d, i, *_ in found[0]] == [(0, 0), (1, 1), (3, 2), (5, 3)]
+    assert found[0] == found[1] == found[2]
+    assert decontaminate.benchmark_leaks(docs, table.where("item_id < 4")).count() == 4
+
+
 def test_block_max_search_finds_all_that_score_enough():
     pick = random.Random(8)
     index = decontaminate.ItemIndex([(i, " ".join(f"t{pick.randrange(12)}" for _ in range(9))) for i in range(60)])
@@ -230,6 +260,10 @@ def test_block_max_search_finds_all_that_score_enough():
         assert set(found) == {i for i, s in scores.items() if s >= 0.3} and all(abs(found[i] - scores[i]) < 1e-9 for i in found)
 
 
+def test_number_signs_are_no_letters():
+    assert language.trigrams("½ ² 7") is None and language.trigrams("½ ² é") is not None
+
+
 def test_language_accuracy_on_texts_held_out(spark, sf001, docs, empty):
     rows = spark.read.parquet(f"{sf001}/documents.parquet")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
@@ -240,6 +274,8 @@ def test_language_accuracy_on_texts_held_out(spark, sf001, docs, empty):
     assert [odd[i] for i in (0, 3, 6)] == ["und"] * 3
     assert language.predict(docs, language.train(empty)).where("lang_pred != 'und'").count() == 0
     assert {r["doc_id"] for r in language.in_known_language(docs, model).collect()} == {i for i, lang in odd.items() if lang != "und"}
+    clashing = docs.withColumns({"lang_pred": F.lit(1), "_of": F.lit(2), "score": F.lit(3)})
+    assert language.in_known_language(clashing, model).columns == clashing.columns
 
 
 def test_toxicity_of_words_and_pairs(spark, docs, empty):
@@ -285,6 +321,27 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in (7, 8, 9)] == ["", "", "x"]
 
 
+ARTICLE = """<body><nav>Menu</nav>{open}<h1>On {0}</h1><p class="lead">About number {0}, which has a longer text than the line below.<section id="social-history"><p>Old {0} days</section>
+<div class="share-prices" data-id="nav" title="hidden gems"><p>{0} cents</div><p>Read our terms before you cite.<div class="share-buttons">Post it</div>
+<article class="comment"><p>First! {0}</article>{close}<article class="comment"><p>Second {0}</article><div hidden>x</div></body>"""
+
+
+@pytest.mark.parametrize("open, close", [("<article class='post promo'>", "</article>"), ("<div class='story'>", "</div>")])
+def test_main_text_keeps_sections_and_leaves_out_comments_and_template_lines(spark, open, close):
+    # Made-up pages: one host of several pages with a common line, one of a single page, and one of versions of one article.
+    rows = [(i, "http://many.example/a", ARTICLE.format(i, open=open, close=close)) for i in range(12)]
+    rows.append((12, "http://one.example/a", ARTICLE.format(12, open=open, close=close)))
+    body = "".join(f"<p>Paragraph {k} of the only article" for k in range(9))
+    rows += [(13 + i, "http://versions.example/a", f"{open}{body}<p>Version {i}{close}") for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in html_wrappers.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(13):
+        common = ["Read our terms before you cite."] * (i == 12)
+        about = f"About number {i}, which has a longer text than the line below."
+        assert got[i].split("\n") == [f"On {i}", about, f"Old {i} days", f"{i} cents", *common]
+    assert all(len(got[i].split("\n")) == 10 for i in range(13, 25))
+
+
 def test_wrapper_marks_optional_and_repeated_groups():
     a, b = (html_wrappers.skeleton(html_wrappers.read_page(p)) for p in ("<div><p>x<p>y</div><hr><aside>z</aside>", "<div><p>x</div>"))
     assert html_wrappers.aligned(a, b).pattern() == "(<page>(<div>(<p>#text</p>)+</div>)(<aside>#text</aside>)?</page>)"
