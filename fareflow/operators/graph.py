@@ -8,9 +8,11 @@ aggregates only. Iterates are checkpointed to the session's shared
 checkpoint folder every few rounds, which cuts the lineage (plans stay
 small) and lets a lost executor recompute from the last checkpoint.
 
-* Connected components: min-label propagation with pointer jumping; each
-  round every node takes the smallest label among itself and its
-  neighbours, then the label of its label, so chains shrink by half.
+* Connected components: every node has a label, at first itself. In each
+  round an edge offers the label of one end to the other end and also to the
+  node that the other end's label names; then every node takes the label of
+  its label. So whole groups join at once and chains shrink by half: a path of
+  10,000 nodes settles in about 15 rounds.
 * PageRank: power iteration of ``x = (1-d)/N + d P'x`` where ``P'`` is the
   transition matrix without the dangling rows. Redistributing dangling
   mass uniformly only rescales this solution, so the ranks are ``x``
@@ -58,7 +60,9 @@ def connected_components(edges: DataFrame, max_rounds: int = COMPONENT_MAX_ROUND
     links = links.checkpoint()
     labels = edge_nodes(edges).select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offers = links.join(labels, links.src == labels.id).select(links.dst.alias("id"), "label")
+        near = labels.select(F.col("id").alias("src"), "label")
+        far = labels.select(F.col("id").alias("dst"), F.col("label").alias("named"))
+        offers = links.join(near, "src").join(far, "dst").select(F.explode(F.array("dst", "named")).alias("id"), "label")
         hooked = labels.union(offers).groupBy("id").agg(F.min("label").alias("label"))
         parent = hooked.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
         jumped = (

@@ -66,6 +66,13 @@ def test_components_match_union_find(spark, triples):
     assert got == _brute_components(triples)
 
 
+def test_a_long_path_settles_in_few_rounds(spark):
+    n = 10_000
+    path = spark.range(1, n).selectExpr("id AS src", f"(id + 1) % {n} AS dst", "1L AS weight")  # node 0 is at the far end
+    groups = graph.connected_components(path, max_rounds=30)
+    assert groups.count() == n and groups.where("component != 0").isEmpty()
+
+
 @pytest.mark.parametrize("triples", CASES)
 def test_pagerank_matches_linear_solve(spark, triples):
     got = {r["id"]: r["rank"] for r in graph.pagerank(_edges(spark, triples)).collect()}
