@@ -77,22 +77,22 @@ FROM prepared GROUP BY pu_borough, pu_month
 """)
 
 
-def _route_code():
+def route_code():
     """Both zone ids packed into one long, a one-to-one code of the pair."""
     pu = F.col("pu_location_id").cast("long")
     do = F.col("do_location_id").cast("long")
     return F.shiftleft(pu, 32).bitwiseOR(do.bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def _both_ids(t: DataFrame) -> DataFrame:
+def with_route(t: DataFrame) -> DataFrame:
     return t.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
 
 
 def approx_distinct_routes_by_month(t: DataFrame, rsd: float = ROUTE_COUNT_RSD) -> DataFrame:
     """Estimated distinct (pickup zone, drop-off zone) pairs per pickup
     month (HyperLogLog++)."""
-    return _both_ids(t).groupBy("pu_month").agg(
-        F.approx_count_distinct(_route_code(), rsd).alias("distinct_routes")
+    return with_route(t).groupBy("pu_month").agg(
+        F.approx_count_distinct(route_code(), rsd).alias("distinct_routes")
     )
 
 
@@ -124,7 +124,7 @@ def approx_top_routes(t: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
     one row per pair and task, then a bounded top-k. An exact count is
     within any error bound an estimate would have to meet.
     """
-    counts = _both_ids(t).groupBy("pu_location_id", "do_location_id").agg(
+    counts = with_route(t).groupBy("pu_location_id", "do_location_id").agg(
         F.count(F.lit(1)).alias("est_count")
     )
     return counts.orderBy(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareflow.operators import graph, quality
 from fareflow.operators.prepare import DEFAULT_YEAR, rejected_trips
 from fareflow.operators.prepare import prepare_trips as prepare_trips_op
-from fareflow.plans import analytics, demand, feed, fleet, jobs, learning, publishing, reports, shifts
+from fareflow.plans import analytics, demand, feed, fleet, jobs, learning, publishing, reports, routes, shifts
 from fareflow.session import checkpoint_root, scratch_dir
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.enriched import write_enriched
@@ -186,6 +186,8 @@ shared_ride_savings = _analysis_query(fleet.shared_ride_savings, "shared_ride_sa
 fewest_taxis_needed = _analysis_query(fleet.fewest_taxis_needed, "fewest_taxis_needed")
 demand_change_points = _analysis_query(demand.demand_change_points, "demand_change_points")
 publishable_trip_counts = _analysis_query(publishing.publishable_trip_counts, "publishable_trip_counts")
+fastest_zone_routes = _analysis_query(routes.fastest_zone_routes, "fastest_zone_routes")
+zone_communities = _analysis_query(routes.zone_communities, "zone_communities")
 trip_anomalies = _analysis_query(quality.trip_anomalies, "trip_anomalies")
 tip_amount_model = _analysis_query(learning.tip_amount_model, "tip_amount_model")
 trip_duration_model = _analysis_query(learning.trip_duration_model, "trip_duration_model")
@@ -246,3 +248,11 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working shifts of the taxis whose meters send start and end messages."""
     return shifts.taxi_shifts(whole_rides(first_messages(spark.read.parquet(table_path(data_dir, METER_TABLE)))))
+
+
+def distinct_routes_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different routes in every calendar week and month,
+    from daily sketches that are stored once and answer for any period."""
+    path = scratch_dir(spark, "route-sketches")
+    routes.write_route_sketches(prepared(spark, data_dir), path)
+    return routes.distinct_routes(spark, path, routes.weeks_and_months(spark, path))

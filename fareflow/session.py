@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry. Adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time; skew-join handling
@@ -65,3 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fareflow-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and
+    read back, to cut the lineage of iterative jobs.
+
+    Unlike after ``checkpoint()``, Spark then knows the true size of the table.
+    After a checkpoint it keeps the estimate of the plan, and estimates of
+    joins multiply: some twenty rounds on, planning alone runs out of memory.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
