@@ -2,7 +2,7 @@
 in the shared folder, words of many texts at once, and vectorised hashes.
 
 Every operator selects the columns it needs into a new frame first, so
-extra columns of the input never clash with its own. Rows without a
+extra columns of the input do not clash with its own. Rows without a
 ``doc_id`` cannot be named in a result and are left out; a null text
 counts as the empty text; repeated rows are treated as rows of their own.
 """

@@ -53,23 +53,13 @@ def schedule(weights: dict, blocks: dict) -> dict:
     return placed
 
 
-def mix_sources(docs: DataFrame, weights: dict | None = None, exponent: float = EXPONENT,
-                block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
-    """All rows of ``docs`` with the place each has in the mix: ``mix_slot``
-    (its block's slot), ``mix_place`` (order within the block) and
-    ``on_target``.
-
-    ``weights`` names a target share for each source; sources that it does
-    not name, and all sources if it is not given, get their own share of the
-    documents raised to ``exponent``. A null source is a source of its own.
-
-    To number a source's documents, they are dealt by hash into runs, which
-    are counted and then sorted each by itself. A run holds about the square
-    root of all documents, so neither a run nor the list of runs gets long.
-    The driver holds that list and one slot per block.
-    """
+def _placed(docs: DataFrame, weights: dict | None = None, exponent: float = EXPONENT,
+            block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """``(row, doc_id, mix_slot, mix_place, on_target)``: the rows of ``docs``,
+    each in one column whatever its own columns are called, with their places."""
     spark = docs.sparkSession
-    sizes = {r[0]: r[1] for r in docs.groupBy(F.col("source").cast("string")).count().collect()}
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id"), F.col("source").cast("string").alias("source"))
+    sizes = {r[0]: r[1] for r in rows.groupBy("source").count().collect()}
     total = sum(sizes.values())
     targets = {s: float((weights or {}).get(s, (n / total) ** exponent)) for s, n in sizes.items()}
     if any(not w > 0 for w in targets.values()):
@@ -78,22 +68,43 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, exponent: float =
     placed = schedule(targets, {s: n // block_documents + 1 for s, n in sizes.items()})
     end = min((at[-1] for at in placed.values()), default=0)
 
-    runs = spark.createDataFrame([(s, n // (math.isqrt(total) + 1) + 1) for s, n in sizes.items()], "_source string, _runs long")
-    dealt = docs.join(F.broadcast(runs), docs["source"].cast("string").eqNullSafe(runs["_source"])).withColumn(
-        "mix_place", F.xxhash64(F.lit(3), "doc_id")).withColumn("_run", F.pmod("mix_place", "_runs"))
-    rows, before = [], dict.fromkeys(sizes, 0)
-    for source, run, n in dealt.groupBy("_source", "_run").count().collect():
+    runs = spark.createDataFrame([(s, n // (math.isqrt(total) + 1) + 1) for s, n in sizes.items()], "run_source string, runs long")
+    dealt = rows.join(F.broadcast(runs), F.col("source").eqNullSafe(F.col("run_source"))).withColumn(
+        "mix_place", F.xxhash64(F.lit(3), "doc_id")).withColumn("run", F.pmod("mix_place", "runs"))
+    plan, before = [], dict.fromkeys(sizes, 0)
+    for source, run, n in dealt.groupBy("source", "run").count().collect():
         first = before[source]
         before[source] += n
         block = first // block_documents
-        rows.append((source, run, first - block * block_documents, placed[source][block:before[source] // block_documents + 1].tolist()))
-    plan = spark.createDataFrame(rows, "_of_source string, _of_run long, _first long, _slots array<long>")
-    in_run = F.row_number().over(Window.partitionBy("_source", "_run").orderBy("mix_place", "doc_id")) - 1
-    mixed = dealt.withColumn("_number", in_run).join(
-        F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_of_source")) & (F.col("_run") == F.col("_of_run")))
-    slot = F.get("_slots", F.floor((F.col("_first") + F.col("_number")) / block_documents).cast("int"))
-    return mixed.withColumn("mix_slot", slot).withColumn("on_target", F.col("mix_slot") < end).select(
-        *docs.columns, "mix_slot", "mix_place", "on_target")
+        plan.append((source, run, first - block * block_documents, placed[source][block:before[source] // block_documents + 1].tolist()))
+    slots = spark.createDataFrame(plan, "of_source string, of_run long, first long, slots array<long>")
+    in_run = F.row_number().over(Window.partitionBy("source", "run").orderBy("mix_place", "doc_id")) - 1
+    mixed = dealt.withColumn("number", in_run).join(
+        F.broadcast(slots), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("run") == F.col("of_run")))
+    slot = F.get("slots", F.floor((F.col("first") + F.col("number")) / block_documents).cast("int"))
+    return mixed.select("row", "doc_id", slot.alias("mix_slot"), "mix_place").withColumn("on_target", F.col("mix_slot") < end)
+
+
+PLACE = ("mix_slot", "mix_place", "on_target")
+
+
+def mix_sources(docs: DataFrame, weights: dict | None = None, **options) -> DataFrame:
+    """All rows of ``docs`` with the place each has in the mix: ``mix_slot``
+    (its block's slot), ``mix_place`` (order within the block) and
+    ``on_target``. Columns of ``docs`` with these names are replaced.
+
+    ``weights`` names a target share for each source; sources that it does
+    not name, and all sources if it is not given, get their own share of the
+    documents raised to ``exponent``. A null source is a source of its own.
+    A block has ``block_documents`` documents.
+
+    To number a source's documents, they are dealt by hash into runs, which
+    are counted and then sorted each by itself. A run holds about the square
+    root of all documents, so neither a run nor the list of runs gets long.
+    The driver holds that list and one slot per block; for billions of
+    documents, choose larger blocks.
+    """
+    return _placed(docs, weights, **options).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in PLACE], *PLACE)
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
@@ -101,4 +112,4 @@ def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     written files hold the sources in the target proportions."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["mix_slot", "mix_place", "doc_id"]
-    return mix_sources(docs, **options).repartitionByRange(parts, *order).sortWithinPartitions(*order).select(*docs.columns)
+    return _placed(docs, **options).repartitionByRange(parts, *order).sortWithinPartitions(*order).select("row.*")
