@@ -231,11 +231,12 @@ def hourly_trip_volume_by_zone_and_weekday(t: DataFrame) -> DataFrame:
     """
     known = t.where(F.col("pu_location_id").isNotNull())
     day = pickup_date("pickup_ts")
+    slots = known.groupBy("pu_location_id", ((F.dayofweek(day) - 1) * 24 + F.col("pu_hour")).alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(day).alias("lo"), F.max(day).alias("hi"))
     # One row per zone: trips of each weekday and hour, and the dates seen.
-    slots = [(d, h) for d in range(1, 8) for h in range(24)]
-    zones = known.groupBy("pu_location_id").agg(
-        F.min(day).alias("_lo"), F.max(day).alias("_hi"),
-        F.array(*[F.count(F.when((F.dayofweek(day) == d) & (F.col("pu_hour") == h), F.lit(1))) for d, h in slots]).alias("_n"))
+    filled = F.map_from_entries(F.collect_list(F.struct("slot", "n")))
+    zones = slots.groupBy("pu_location_id").agg(F.min("lo").alias("_lo"), F.max("hi").alias("_hi"), filled.alias("_of")).withColumn(
+        "_n", F.transform(F.sequence(F.lit(0), F.lit(167)), lambda slot: F.coalesce(F.try_element_at("_of", slot), F.lit(0)))).drop("_of")
     span = Window.partitionBy(F.lit(1))
     dated = zones.withColumn("_first", F.min("_lo").over(span)).withColumn("_last", F.max("_hi").over(span))
     # Dates of weekday d from first to last, by whole weeks.
