@@ -33,7 +33,8 @@ from fareflow.llm.common import id_and_text, staged, steps, xxh64
 KINDS = ("email", "ip", "card", "phone", "term")
 GENERALISE = 0.8
 REMOVE = 0.95
-# A term counts only if it stands by the entity in this many different passages.
+# A term counts only if no one passage makes up more than a third of the places
+# where it stands by the entity: else copies of one text would prove a link.
 PASSAGES = 3
 # Words on either side of an entity that are close to it.
 CLOSE = 10
@@ -117,7 +118,11 @@ def _name(text: str, start: int, kind: int, end: int) -> str:
 
 def _close_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(entity, term, passage)``, once for each document, entity and term
-    close to it, with a hash of the words around; a row without a term counts the entity."""
+    close to it; a row without a term counts the entity.
+
+    ``passage`` is the smallest hash of two neighbouring words around, the term
+    itself aside. Edited copies of a passage mostly have it in common.
+    """
     for batch in batches:
         rows = {}
         for i, text in enumerate(batch.column(1).to_pylist()):
@@ -131,10 +136,10 @@ def _close_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 name = _name(text, start, kind, end)
                 first, last = bisect_left(ends, start + 1), bisect_left(starts, end)
                 near = [words[w].group() for w in range(max(first - CLOSE, 0), min(last + CLOSE, len(words))) if w not in inside]
-                passage = xxhash.xxh64_intdigest(" ".join(near)) >> 1
+                pairs = sorted((xxhash.xxh64_intdigest(f"{a} {b}") >> 1, a, b) for a, b in zip(near, near[1:]))
                 rows.setdefault((i, name, None), 0)
                 for term in near:
-                    rows.setdefault((i, name, term), passage)
+                    rows.setdefault((i, name, term), next((h for h, a, b in pairs if term not in (a, b)), 0))
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[1] for k in rows], pa.string()), pa.array([k[2] for k in rows], pa.string()), pa.array(rows.values(), pa.int64())],
             ["entity", "term", "passage"])
@@ -181,8 +186,8 @@ def revealing_terms(docs: DataFrame, generalise: float = GENERALISE, passages: i
     close = rows.mapInArrow(_close_terms, "entity string, term string, passage long")
     pairs = staged(
         close.groupBy("entity", "term", "passage").agg(F.count("*").alias("docs"))
-        .groupBy("entity", "term").agg(F.sum("docs").alias("together"), F.count("*").alias("passages")), "entity-terms")
-    chosen = pairs.where(F.col("term").isNotNull() & (F.col("passages") >= passages))
+        .groupBy("entity", "term").agg(F.sum("docs").alias("together"), F.max("docs").alias("in_one")), "entity-terms")
+    chosen = pairs.where(F.col("term").isNotNull() & (F.col("together") >= passages * F.col("in_one")))
     marks = _marks(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,12 @@ def made_up_documents() -> list[tuple]:
     texts += [f"{prose(30)} QORVATH was seen again. {prose(5)}", f"„Qorvath“ 😀 {prose(3)}", None, "", "+49 (30) 1234567", texts[300]]
     # A passage that is copied often is one passage only, however rare its words.
     texts += [f"{prose(20)} zebrine umbrel zz@mail.example.com ostiole fennet"] * 30
+    # So is one whose copies were edited.
+    words = f"{prose(9)} brindle {prose(3)} caffle ed@mail.example.com {prose(4)} dottrel {prose(9)}".split()
+    for _ in range(40):
+        edited = list(words)
+        edited[pick.choice([i for i in range(len(words)) if words[i].startswith("word")])] = prose(1)
+        texts.append(" ".join(edited))
     return [(i, t, "x", "x") for i, t in enumerate(texts)]
 
 
@@ -70,7 +76,7 @@ def test_terms_that_reveal_an_entity_are_found_where_it_is_absent(spark):
         assert [(s["start"], s["kind"], s["end"]) for s in spans[i] if KINDS[s["kind"]] != "term"] == plain_entities(text)
         terms = [text[s["start"]:s["end"]].lower() for s in spans[i] if KINDS[s["kind"]] == "term"]
         assert [t for t in terms if t == "qorvath"] == re.findall("qorvath", text.lower())
-        assert not {"zebrine", "umbrel", "ostiole", "fennet"} & set(terms)
+        assert not {"zebrine", "umbrel", "ostiole", "fennet", "brindle", "caffle", "dottrel"} & set(terms)
         if i < 300:
             assert not terms
     clean = {r["doc_id"]: r["text"] for r in personal_data.sanitised(docs, found).collect()}
