@@ -30,6 +30,18 @@ EXPECTED = {
         "zones bigint, hours bigint, actual_trips double, forecast_trips double, mae double, naive_mae double"
     ),
     "run_reports": "report string, elapsed_ns bigint",
+    "fewest_taxis_needed": "pickup_date date, trip_count bigint, taxi_count bigint",
+    "demand_change_points": "pu_location_id int, from_date date, to_date date, mean_trips double",
+    "publishable_trip_counts": (
+        "level int, period_start timestamp_ntz, pu_location_id int, do_location_id int, pu_borough string, do_borough string, trip_count bigint"
+    ),
+    "revenue_restatements": "pickup_month date, delivery_no int, trip_count bigint, total_sum double",
+    "taxi_shifts": (
+        "taxi_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, ride_count bigint, occupied_seconds bigint, total_sum double"
+    ),
+    "fastest_zone_routes": "pu_location_id int, do_location_id int, direct_seconds double, fastest_seconds double, via array<int>",
+    "zone_communities": "location_id int, community_id int",
+    "distinct_routes_any_period": "from_date date, to_date date, distinct_routes bigint",
 }
 
 
