@@ -119,8 +119,10 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 dst.append(nodes[group[moved]])
             yield pd.DataFrame({"src": np.concatenate(src or [[]]), "dst": np.concatenate(dst or [[]])}, dtype="int64")
 
+    # Few bytes make few tasks, but each fingerprint becomes 28 rows.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        prints.select("simhash", "node", files)
+        prints.repartition(parts).select("simhash", "node", files)
         .groupBy("file").agg(F.collect_list(F.struct("simhash", "node")).alias("members"))
         .where(F.size("members") > 1).select("members")
         .mapInPandas(scan, "src long, dst long").distinct()
