@@ -134,7 +134,8 @@ def trip_anomalies(t: DataFrame) -> DataFrame:
     all kept trips: one row per check (``check``, ``row_count``, ``pct``).
 
     One pass: every check is a conditional count in a single aggregate. A
-    NULL in a checked column does not count as an anomaly.
+    NULL in a checked column does not count as an anomaly, nor does a total
+    one cent off the sum of its parts: parts may have been rounded.
     """
     counts = t.agg(
         F.count(F.lit(1)).alias("_kept"),
