@@ -18,6 +18,9 @@ from fareflow.schema import ENRICHED_COLUMNS, ENRICHED_FIELDS, ENRICHED_SCHEMA
 from fareflow.sources.files import path_exists
 
 PARTITION_COLUMN = "pu_month"
+MONTHS = 12
+# How many files a task may have open; beyond that Spark sorts the rows.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # Folder of the load log inside a table; readers of the plain files skip
 # names that begin with an underscore.
 LOADS = "_loads"
@@ -30,13 +33,23 @@ def write_enriched(t: DataFrame, path: str, mode: str = "errorifexists") -> None
     No shuffle: each task writes one file per month it holds (trips arrive
     roughly in time order, so a task holds one or two months). Hashing on
     the month instead would send a whole month to one task.
+
+    A task keeps the files of all its months open and writes each row as it
+    comes. By default Spark would first sort the task's rows by month, for
+    which it holds them all in memory.
     """
-    (
-        t.select(*ENRICHED_COLUMNS)
-        .write.mode(mode)
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    conf = t.sparkSession.conf
+    before = conf.get(OPEN_FILES_SETTING)
+    conf.set(OPEN_FILES_SETTING, max(int(before), MONTHS))
+    try:
+        (
+            t.select(*ENRICHED_COLUMNS)
+            .write.mode(mode)
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(path)
+        )
+    finally:
+        conf.set(OPEN_FILES_SETTING, before)
 
 
 def publish_month(t: DataFrame, path: str, month: int) -> None:

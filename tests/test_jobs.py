@@ -6,12 +6,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows, duck_views
 from fareflow.operators.prepare import prepare_trips
 from fareflow.plans import catalog, jobs, reports
-from fareflow.sources.enriched import read_enriched, write_enriched
+from fareflow.sources.enriched import OPEN_FILES_SETTING, read_enriched, write_enriched
 from fareflow.sources.files import read_report
 from fareflow.sources.tables import load_trips, load_zones
 
@@ -240,3 +241,19 @@ def test_prepared_table_is_written_once(spark, sf0001, workdir):
     assert not set(catalog.prepare_trips(spark, f"{workdir}/data").inputFiles()) & set(first.inputFiles())
     named = [catalog.prepare_trips(spark, sf0001, f"{workdir}/table").inputFiles() for _ in range(2)]
     assert set(named[0]) == set(named[1]) and all(f"{workdir}/table" in f for f in named[0])
+
+
+def test_months_are_written_without_sorting_the_trips(spark, sf0001, workdir, monkeypatch):
+    """A task that may keep a file per month open need not hold its trips in memory to sort them."""
+    t = prepare_trips(load_trips(spark, sf0001), load_zones(spark, sf0001))
+    before, allowed, write = spark.conf.get(OPEN_FILES_SETTING), [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        allowed.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    write_enriched(t, f"{workdir}/table")
+    assert allowed == [12]
+    assert spark.conf.get(OPEN_FILES_SETTING) == before
+    assert_same_rows(read_enriched(spark, f"{workdir}/table").collect(), t.collect())
