@@ -11,18 +11,22 @@ have a successor) and those of the next ten pickups. Two tables, each written
 by batch so that a replayed batch replaces only its own part, hold all that a
 restarted job needs:
 
-* ``pickups``: the seconds at which each zone had a pickup, by date;
+* ``pickups``: for each zone and day, the seconds at which pickups of the batch started;
 * ``alerts``: for each zone and day worked out again, its alerts; the latest
   row of a zone and day counts.
 
-A zone and second is one row however many trips start in it, so the work of a
-batch is bounded by the clock and not by the trips.
+A zone and second is kept once a batch however many trips start in it, and a
+zone's day is one list of seconds: only lists are shuffled and sorted by Spark,
+never single pickups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,47 +40,86 @@ from fareflow.streaming.windows import BATCH_COLUMN, changelog_writer, latest_ro
 PACE_PICKUPS = 10
 DAY_SECONDS = 86400
 
-_PICKUPS = "pu_location_id int, second long, day int"
+_PICKUPS = "pu_location_id int, day int, seconds array<int>"
 _ALERTS = "pu_location_id int, day int, alerts array<struct<last_pickup:long,alert:long>>, latest long"
 
 
-def _second(ts: str) -> Column:
-    """Wall-clock seconds since 1970."""
-    return F.unix_date(F.to_date(ts)).cast("long") * DAY_SECONDS + seconds_of_day(ts)
-
-
 def _timestamp(second: Column) -> Column:
     day, rest = F.date_from_unix_date(F.floor(second / DAY_SECONDS).cast("int")), F.pmod(second, F.lit(DAY_SECONDS)).cast("int")
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(rest / 3600).cast("int"),
                                 F.floor(rest / 60).cast("int") % 60, rest % 60)
 
 
-def alerts_by_day(pickups: DataFrame, pace: int = PACE_PICKUPS) -> DataFrame:
-    """``(pu_location_id, day, alerts)`` from distinct pickup seconds: the
-    pickups after which the next came too late or has not come yet."""
-    order = Window.partitionBy("pu_location_id").orderBy("second")
-    expected = 2 * F.col("second") - F.lag("second", pace).over(order)
-    timed = pickups.withColumn("alert", expected).withColumn("next", F.lead("second").over(order))
-    quiet = F.col("alert").isNotNull() & (F.col("next").isNull() | (F.col("next") > F.col("alert")))
-    return timed.groupBy("pu_location_id", "day").agg(
-        F.collect_list(F.when(quiet, F.struct(F.col("second").alias("last_pickup"), "alert"))).alias("alerts"))
+def pickups_by_day(trips: DataFrame) -> DataFrame:
+    """``(pu_location_id, day, seconds)``: the different seconds of the day at
+    which a zone had a pickup; days are counted from 1970."""
+    day = F.unix_date(F.to_date("pickup_ts")).alias("day")
+    seconds = trips.where("pu_location_id IS NOT NULL").select("pu_location_id", day, seconds_of_day("pickup_ts").cast("int").alias("second"))
+    return seconds.distinct().groupBy("pu_location_id", "day").agg(F.collect_list("second").alias("seconds"))
+
+
+def find_alerts(pickups: DataFrame, pace: int = PACE_PICKUPS) -> DataFrame:
+    """``(pu_location_id, day, last_pickup, alert)`` from lists of pickup
+    seconds: the pickups after which the next came too late or has not come
+    yet. A zone's day may have several lists, which may overlap."""
+    in_order = pickups.select("pu_location_id", "day", "seconds").repartition("pu_location_id").sortWithinPartitions("pu_location_id", "day")
+    return in_order.mapInArrow(_too_long_without_pickup(pace), "pu_location_id int, day int, last_pickup long, alert long")
+
+
+def _too_long_without_pickup(pace: int):
+    """For lists in order of zone and day. Holds back the latest day, which may
+    have more lists, the pickup before it, whose successor is not certain yet,
+    and the ``pace`` pickups before that."""
+    span = 1 << 40  # more seconds than any calendar has
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zone, second, done = np.empty(0, np.int32), np.empty(0, np.int64), 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                zones, days, lists = batch.columns
+                sizes = lists.value_lengths().to_numpy()
+                zone = np.concatenate([zone, np.repeat(zones.to_numpy(), sizes)])
+                second = np.concatenate([second, np.repeat(days.to_numpy().astype(np.int64) * DAY_SECONDS, sizes) + lists.flatten().to_numpy()])
+            if not len(zone):
+                continue
+            # Sort by zone and second, each pair once; zones are numbered as they come.
+            first = np.flatnonzero(np.append(True, zone[1:] != zone[:-1]))
+            number = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(zone))))
+            pairs = np.unique(number * span + second + span // 2)
+            zone, second = zone[first][pairs // span], pairs % span - span // 2
+
+            alert = np.zeros(len(zone), np.int64)
+            alert[pace:] = 2 * second[pace:] - second[:-pace]
+            timed = np.zeros(len(zone), bool)
+            timed[pace:] = zone[pace:] == zone[:-pace]
+            in_time = np.append((zone[1:] == zone[:-1]) & (second[1:] <= alert[:-1]), False)
+            end = len(zone)
+            if batch is not None:
+                latest_day = (zone == zone[-1]) & (second >= second[-1] // DAY_SECONDS * DAY_SECONDS)
+                end = max(done, int(np.argmax(latest_day)) - 1)
+            found = done + np.flatnonzero((timed & ~in_time)[done:end])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(zone[found], pa.int32()), pa.array(second[found] // DAY_SECONDS, pa.int32()), pa.array(second[found]), pa.array(alert[found])],
+                ["pu_location_id", "day", "last_pickup", "alert"])
+            kept = max(0, end - pace)
+            zone, second, done = zone[kept:], second[kept:], end - kept
+
+    return run
 
 
 def alert_updater(job_dir: str, pace: int = PACE_PICKUPS) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the job."""
     pickups_path, alerts_path = f"{job_dir}/pickups", f"{job_dir}/alerts"
-    write_alerts = changelog_writer(alerts_path)
+    write_pickups, write_alerts = changelog_writer(pickups_path), changelog_writer(alerts_path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.where("pu_location_id IS NOT NULL").select("pu_location_id", _second("pickup_ts").alias("second")).distinct()
-        new.withColumn("day", F.floor(F.col("second") / DAY_SECONDS).cast("int")).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN, "day").parquet(pickups_path)
+        write_pickups(pickups_by_day(batch), batch_id)
         if not path_exists(spark, f"{pickups_path}/{BATCH_COLUMN}={batch_id}"):
             return  # a batch without pickups changes nothing
         stored = spark.read.schema(f"{_PICKUPS}, {BATCH_COLUMN} long").parquet(pickups_path).where(F.col(BATCH_COLUMN) <= batch_id)
         own = stored.where(F.col(BATCH_COLUMN) == batch_id)
-        latest = own.agg(F.max("second")).first()[0]
+        latest = own.agg(F.max(F.col("day").cast("long") * DAY_SECONDS + F.array_max("seconds"))).first()[0]
 
         # One row per zone and day from here to the choice of days.
         days = own.select("pu_location_id", "day", F.lit(True).alias("new")).distinct()
@@ -89,15 +132,14 @@ def alert_updater(job_dir: str, pace: int = PACE_PICKUPS) -> Callable[[DataFrame
             .withColumn("changes", F.max("new").over(in_order.rowsBetween(-pace, 1)))
             # To work out a day takes the pickups before it and the next one.
             .withColumn("needed", F.max("changes").over(in_order.rowsBetween(-1, pace)))
-            .where("needed").select("pu_location_id", "day", "changes").persist())
-        try:
-            dates = [r[0] for r in chosen.select("day").distinct().collect()]
-            rows = stored.where(F.col("day").isin(dates)).join(chosen, ["pu_location_id", "day"], "left_semi")
-            found = alerts_by_day(rows.select("pu_location_id", "day", "second").distinct(), pace)
-            changed = found.join(chosen.where("changes").select("pu_location_id", "day"), ["pu_location_id", "day"], "left_semi")
-            write_alerts(changed.withColumn("latest", F.lit(latest).cast("long")), batch_id)
-        finally:
-            chosen.unpersist()
+            .where("needed").select("pu_location_id", "day", "changes"))
+        first, last = chosen.agg(F.min("day"), F.max("day")).first()
+        rows = stored.where(F.col("day").between(first, last)).join(chosen, ["pu_location_id", "day"], "left_semi")
+        changed = (
+            chosen.where("changes").join(find_alerts(rows, pace), ["pu_location_id", "day"], "left")
+            .groupBy("pu_location_id", "day")
+            .agg(F.collect_list(F.when(F.col("alert").isNotNull(), F.struct("last_pickup", "alert"))).alias("alerts")))
+        write_alerts(changed.withColumn("latest", F.lit(latest).cast("long")), batch_id)
 
     return update
 
