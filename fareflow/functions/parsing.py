@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 # Accepted spellings, after trimming spaces around the field.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,13 +49,8 @@ def parse_timestamp_ntz(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` wall-clock time, without spaces around it,
     or NULL, including for impossible dates such as the 30th of February."""
     t = _col(text)
-    part = [F.regexp_extract(t, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp_ntz(
-        years=part[0], months=part[1], days=part[2], hours=part[3], mins=part[4],
-        secs=part[5].cast(T.DecimalType(16, 6)),
-    )
-    # make_timestamp reads second 60 as the next minute; it is not a real time.
-    return F.when(t.rlike(TIMESTAMP_PATTERN) & (part[5] < 60), made)
+    # A match begins with the 19 characters of the time.
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
 
 
 def parse_as(text: Column | str, data_type: T.DataType) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows
+from fareflow.functions.parsing import parse_timestamp_ntz
 from fareflow.schema import TRIP_FIELDS, ZONE_FIELDS
 from fareflow.sources.csv_lines import parse_trip_lines, parse_zone_lines
 from fareflow.sources.files import read_trip_csv, read_zone_csv, write_report
@@ -139,3 +140,14 @@ def test_single_file_keeps_the_order_of_rows_worked_out_in_parallel(spark, workd
         rows = [line.split(",") for line in lines.read().split()[1:]]
     assert [int(r[0]) for r in rows] == list(range(699, -1, -1))
     assert len({r[2] for r in rows}) > 1  # groups were formed in several tasks
+
+
+def test_times_are_parsed_with_one_pattern(spark):
+    """Filters and calendar columns repeat the expression of a time, so it has to stay cheap. The times are made up."""
+    at = dt.datetime(2016, 2, 29, 23, 59, 59)
+    texts = {"2016-02-29 23:59:59": at, "2016-02-29 23:59:59\n": at, "2017-02-29 00:00:00": None, "2017-01-01 23:59:60": None,
+             "2017-01-01 24:00:00": None, " 2017-01-01 00:00:00": None, "2017-01-01 00:00:00Z": None, "2017-01-01": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_timestamp_ntz("t").alias("ts"))
+    assert {r["t"]: r["ts"] for r in df.collect()} == texts
+    plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp_extract") == 1
