@@ -10,6 +10,8 @@ for it, see :func:`publish_month`.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,17 @@ LOADS = "_loads"
 LOAD_FIELDS = "load long, month int, folder string"
 
 
+@contextmanager
+def open_files(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task that writes keep at least ``files`` files open meanwhile."""
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, max(int(before), files))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def write_enriched(t: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the enriched table partitioned by pickup month.
 
@@ -38,18 +51,13 @@ def write_enriched(t: DataFrame, path: str, mode: str = "errorifexists") -> None
     comes. By default Spark would first sort the task's rows by month, for
     which it holds them all in memory.
     """
-    conf = t.sparkSession.conf
-    before = conf.get(OPEN_FILES_SETTING)
-    conf.set(OPEN_FILES_SETTING, max(int(before), MONTHS))
-    try:
+    with open_files(t.sparkSession, MONTHS):
         (
             t.select(*ENRICHED_COLUMNS)
             .write.mode(mode)
             .partitionBy(PARTITION_COLUMN)
             .parquet(path)
         )
-    finally:
-        conf.set(OPEN_FILES_SETTING, before)
 
 
 def publish_month(t: DataFrame, path: str, month: int) -> None:

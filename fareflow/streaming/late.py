@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.functions.calendar import ntz_literal
-from fareflow.operators.prepare import prepare_trips
+from fareflow.operators.prepare import lookup_fits_broadcast, prepare_trips
 from fareflow.schema import ENRICHED_SCHEMA
 from fareflow.sources.files import path_exists
 from fareflow.streaming.windows import BATCH_COLUMN, hourly_borough_pickups
@@ -61,17 +61,21 @@ def late_trip_router(job_dir: str, delay: dt.timedelta = DEFAULT_DELAY) -> Calla
                 spark.read.parquet(state).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("max_pickup_ts")).first()[0]
             )
         watermark = prev_max - delay if prev_max is not None else None
-        rows = batch.persist()
+        # A small table, from one pass over the trips. It also tells whether any trip is late.
+        counts = hourly_borough_pickups(batch, latest=F.max("pickup_ts")).persist()
         try:
-            window_end = F.window("pickup_ts", "1 hour")["end"]
-            behind = F.coalesce(window_end <= ntz_literal(watermark), F.lit(False)) if watermark is not None else F.lit(False)
-            _write_batch(rows.where(behind), late, batch_id)
-            counts = hourly_borough_pickups(rows.where(~behind)).withColumn("window_date", F.to_date("window_end"))
-            _write_batch(counts, pending, batch_id, "window_date")
-            batch_max = rows.agg(F.max("pickup_ts")).first()[0]
+            is_closed = F.lit(False) if watermark is None else F.col("window_end") <= ntz_literal(watermark)
+            on_time = counts.where(~is_closed).drop("latest").withColumn("window_date", F.to_date("window_end"))
+            # By date, as else every task writes a file for each date.
+            _write_batch(on_time.repartition("window_date"), pending, batch_id, "window_date")
+            batch_max, any_late = counts.agg(F.max("latest"), F.max(is_closed)).first()
         finally:
-            rows.unpersist()
-        _write_batch(spark.createDataFrame([(batch_max,)], "max_pickup_ts timestamp_ntz"), state, batch_id)
+            counts.unpersist()
+        if any_late:
+            # Windows are clock hours: all before the watermark's own hour are closed.
+            hour = watermark.replace(minute=0, second=0, microsecond=0)
+            _write_batch(batch.where(F.col("pickup_ts") < ntz_literal(hour)), late, batch_id)
+        _write_batch(spark.createDataFrame([(batch_max,)], "max_pickup_ts timestamp_ntz").coalesce(1), state, batch_id)
         seen = [d for d in (prev_max, batch_max) if d is not None]
         if not seen:
             return
@@ -92,11 +96,16 @@ def late_trip_router(job_dir: str, delay: dt.timedelta = DEFAULT_DELAY) -> Calla
 def start_late_trip_counts(trips: DataFrame, zones: DataFrame, job_dir: str, checkpoint_dir: str,
                            delay: dt.timedelta = DEFAULT_DELAY, available_now: bool = False,
                            processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the job over a stream of raw trips (prepared as in batch)."""
+    """Start the job over a stream of raw trips (prepared as in batch).
+
+    Each micro-batch is prepared inside the router: a batch that arrives
+    prepared has all its columns worked out even if only two are counted.
+    """
+    route, broadcast = late_trip_router(job_dir, delay), lookup_fits_broadcast(zones)
     writer = (
-        prepare_trips(trips, zones).writeStream.outputMode("append")
+        trips.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(late_trip_router(job_dir, delay))
+        .foreachBatch(lambda batch, batch_id: route(prepare_trips(batch, zones, broadcast=broadcast), batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,16 +38,17 @@ def trip_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def hourly_borough_pickups(prepared: DataFrame, window: str = "1 hour") -> DataFrame:
-    """Pickups per borough in tumbling event-time windows of pickup time.
+def hourly_borough_pickups(prepared: DataFrame, window: str = "1 hour", **more: Column) -> DataFrame:
+    """Pickups per borough in tumbling event-time windows of pickup time, and
+    ``more`` aggregates of the same trips by name.
 
     No watermark: a trip arriving late still counts in its own window."""
     return (
         prepared.groupBy(F.window("pickup_ts", window).alias("w"), "pu_borough")
-        .agg(F.count(F.lit(1)).alias("trip_count"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), *[c.alias(name) for name, c in more.items()])
         .select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "pu_borough", "trip_count",
+            "pu_borough", "trip_count", *more,
         )
     )
 

@@ -146,6 +146,23 @@ def test_replayed_batches_leave_tables_unchanged(spark, workdir):
     assert sorted(r["trip_count"] for r in got) == [1, 1]
 
 
+def test_late_trip_job_holds_counts_and_not_trips(spark, workdir, monkeypatch):
+    """A batch is read again for its late trips, if it has any; only its counts are kept in memory."""
+    zones = spark.createDataFrame([(1, "A", "a", None)], ZONE_SCHEMA)
+    trips = prepare_trips(spark.createDataFrame([_trip(D(2017, 3, 1, 10, 10)), _trip(D(2017, 3, 1, 12, 30))], TRIP_SCHEMA), zones)
+    held, persist = [], type(trips).persist
+
+    def noted(df, *args):
+        held.append(df.columns)
+        return persist(df, *args)
+
+    monkeypatch.setattr(type(trips), "persist", noted)
+    late.late_trip_router(f"{workdir}/job")(trips, 0)
+    assert held == [["window_start", "window_end", "pu_borough", "trip_count", "latest"]]
+    assert [r["trip_count"] for r in late.closed_windows(spark, f"{workdir}/job").collect()] == [1]
+    assert late.late_trips(spark, f"{workdir}/job").count() == 0
+
+
 def test_backfilled_files_with_old_timestamps_are_read(spark, workdir):
     import os
     import time as _time
